@@ -611,3 +611,17 @@ def dedupe_displays(events: DataFrame) -> DataFrame:
     return g.select("session_id", "publisher_name", "brand_name", "vertical_display_position",
                     "horizontal_display_position", F.col("first.device_ts").alias("first_device_ts"),
                     F.col("first.event_id").alias("first_event_id"), "rows")
+
+
+def missing_signal_rate(events: DataFrame) -> DataFrame:
+    """Daily share of widget loads whose shopper session id was never set, with a seven-row mean.
+
+    A load without a session id means the identity tracker did not fire for
+    that render, so the load cannot be tied to later displays or orders.
+    """
+    loads = once(events.where(F.col("event_name") == LOAD), "event_id")
+    daily = loads.groupBy(day_of("event_created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("loads"), F.count_if(F.col("session_id").isNull()).alias("not_fired"))
+    daily = daily.withColumn("not_fired_rate", rratio("not_fired", "loads", 4))
+    w = Window.orderBy("day").rowsBetween(-6, 0)
+    return daily.withColumn("not_fired_rate_7d", F.avg("not_fired_rate").over(w))

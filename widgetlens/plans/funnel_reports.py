@@ -344,3 +344,7 @@ WHERE event_name = 'widget_brand_display' AND session_id IS NOT NULL AND brand_n
   AND brand_name <> publisher_name
 GROUP BY session_id, brand_name, vertical_display_position, horizontal_display_position
 """
+
+
+def missing_signal_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.missing_signal_rate(read_table(spark, folder, "ad_events"))
