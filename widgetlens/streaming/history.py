@@ -3,8 +3,8 @@
 Older orders come from the older conversion computation and newer ones from the
 current computation, split at a cutoff date. Each merge writes a new snapshot of
 the table (rows of the batch replace stored rows with the same order id) and
-then moves the table's pointer to it, so readers never see a half-written state
-and a rerun of the same batch produces the same rows.
+then commits a pointer to it, so readers never see a half-written state and a
+rerun of the same batch produces the same rows.
 """
 
 from __future__ import annotations
@@ -29,11 +29,27 @@ def stitch_versions(conversions: DataFrame, cutoff, old: str = "v2", new: str =
     return rows.dropDuplicates(["order_id", "version"]).withColumn("source_version", F.col("version"))
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _versions(spark: SparkSession, table: str) -> list[int]:
+    """Committed versions of a table: one small pointer file per merge under ``_commits``."""
+    commits = os.path.join(table, "_commits")
+    if not _exists(spark, commits):
+        return []
+    p, fs = _fs(spark, commits)
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return sorted(int(n) for n in names if n.isdigit())
+
+
 def _current_path(spark: SparkSession, table: str) -> str | None:
-    pointer = os.path.join(table, "_current")
-    if not _exists(spark, pointer):
+    versions = _versions(spark, table)
+    if not versions:
         return None
-    rows = spark.read.text(pointer).collect()
+    rows = spark.read.text(os.path.join(table, "_commits", f"{versions[-1]:08d}")).collect()
     return rows[0][0] if rows else None
 
 
@@ -43,16 +59,23 @@ def read_history(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: str) -> str:
-    """Upsert a batch by order_id into the history table; returns the new snapshot path."""
+    """Upsert a batch by order_id into the history table; returns the new snapshot path.
+
+    Every merge writes a new snapshot folder and then a new commit file naming
+    it. A snapshot is never rewritten, so a reader holding an older version
+    keeps reading consistent files while the next merge runs.
+    """
     rows = batch.select(*HISTORY_COLUMNS)
     # Within one batch an order keeps one row; the date rule already chose its version.
     rows = rows.dropDuplicates(["order_id"])
+    versions = _versions(spark, table)
+    version = (versions[-1] + 1) if versions else 1
     current = read_history(spark, table)
     merged = rows if current is None else current.join(rows.select("order_id"), "order_id", "left_anti").unionByName(rows)
-    snapshot = os.path.join(table, f"snapshot={batch_id}")
-    merged.write.mode("overwrite").parquet(snapshot)
-    spark.createDataFrame([(snapshot,)], "value string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(table, "_current"))
+    snapshot = os.path.join(table, f"snapshot={version:08d}-{batch_id}")
+    merged.write.mode("errorifexists").parquet(snapshot)
+    spark.createDataFrame([(snapshot,)], "value string").coalesce(1).write.mode("errorifexists").text(
+        os.path.join(table, "_commits", f"{version:08d}"))
     return snapshot
 
 
