@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from widgetlens.functions.exprs import load_type, revenue_text
 from widgetlens.operators import bayes, funnel, monitoring, sessions
-from widgetlens.operators.audit import previous_row
+from widgetlens.operators.audit import previous_row, resolve_redirects
+from widgetlens.operators.common import ordered_row_number, top_k_per_group
 
 KNOWN_PAIRS = [(2079, 0), (14534, 19), (7998, 4), (3002, 1), (867, 0)]
 KNOWN_SCORES = [0.6862407938, 0.9461945958, 0.8349031289, 0.6870835491, 0.5749196136]
@@ -110,3 +111,31 @@ def test_previous_row_crosses_partitions(spark):
     out = previous_row(df, "ticket", ["member"], partitions=16).orderBy("ticket").collect()
     assert out[0].prev_member is None
     assert all(out[i].prev_member == out[i - 1].member for i in range(1, len(out)))
+
+
+def test_ordered_row_number_matches_a_full_sort(spark):
+    df = spark.range(0, 1000).select(((F.col("id") * 37) % 101).alias("v"), F.col("id").alias("name"))
+    got = ordered_row_number(df, [F.col("v").desc(), F.col("name")], partitions=7).collect()
+    want = sorted(((r.v, r.name) for r in df.collect()), key=lambda t: (-t[0], t[1]))
+    by_rank = sorted(got, key=lambda r: r["rank"])
+    assert [r["rank"] for r in by_rank] == list(range(1, 1001))
+    assert [(r.v, r.name) for r in by_rank] == want
+
+
+def test_top_k_without_groups_keeps_the_best_k(spark):
+    df = spark.range(0, 300).select(((F.col("id") * 13) % 50).alias("v"), F.col("id").alias("name"))
+    got = top_k_per_group(df.repartition(9), [], [F.col("v").desc(), F.col("name")], 5).collect()
+    want = sorted(((r.v, r.name) for r in df.collect()), key=lambda t: (-t[0], t[1]))[:5]
+    assert [(r.v, r.name) for r in sorted(got, key=lambda r: r["rank"])] == want
+    assert sorted(r["rank"] for r in got) == [1, 2, 3, 4, 5]
+
+
+def test_redirects_follow_chains_and_keep_one_row_per_ticket(spark):
+    tickets = spark.createDataFrame(
+        [(1, "http://a"), (2, " http://b "), (3, "http://z"), (4, None)], "ticket long, order_url string")
+    # Made-up redirect table: a -> b -> c, a repeated and conflicting entry for b, and a self loop for z.
+    redirects = spark.createDataFrame(
+        [("http://a", "http://b"), ("http://a", "http://b"), ("http://b", "http://c"), ("http://b", "http://d"),
+         ("http://z", "http://z")], "original_url string, redirected_url string")
+    got = {r.ticket: r.final_url for r in resolve_redirects(tickets, redirects).collect()}
+    assert got == {1: "http://c", 2: "http://c", 3: None, 4: None}

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widgetlens.functions.exprs import ATTRIBUTION_METHODS, CROSS_SELL, LOAD, pearson, ratio, rratio
-from widgetlens.operators.common import as_date, cross_sell_spend, day_of, once, zero_money
+from widgetlens.operators.common import as_date, cross_sell_spend, day_of, once, top_k_per_group, zero_money
 from widgetlens.operators.funnel import late_device_orders
 
 MONEY = "decimal(18,2)"
@@ -190,9 +190,8 @@ def new_customer_shift(conversions: DataFrame, spend: DataFrame, cutoff, max_ran
     )
     rows = conv.join(once(spend, "order_id").select("order_id", "billable_amount"), "order_id")
     totals = rows.groupBy("brand_name").agg(F.sum("billable_amount").alias("total"))
-    ranked = totals.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("total").desc(), F.col("brand_name"))).cast("int")
-    ).where(F.col("rank") <= max_rank)
+    ranked = top_k_per_group(totals, [], [F.col("total").desc(), F.col("brand_name")], max_rank).withColumn(
+        "rank", F.col("rank").cast("int"))
     is_new = F.col("customer_type") == "new"
     aggs = []
     for side, cond in (("before", F.col("day") < cut), ("after", F.col("day") >= cut)):

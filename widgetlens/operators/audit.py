@@ -125,7 +125,12 @@ def audit_purchases(claims: DataFrame, shop_orders: DataFrame, days: int = 2) ->
 
 def resolve_redirects(urls: DataFrame, redirects: DataFrame, hops: int = 3) -> DataFrame:
     """Original URL to the final URL it redirects to (following up to ``hops`` links), null when unknown."""
-    r = redirects.select(F.trim("original_url").alias("src"), F.trim("redirected_url").alias("dst")).distinct()
+    # One target per source (the smallest when the table disagrees), so no ticket is repeated.
+    r = (
+        redirects.select(F.trim("original_url").alias("src"), F.trim("redirected_url").alias("dst"))
+        .where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
+        .groupBy("src").agg(F.min("dst").alias("dst"))
+    )
     out = urls.withColumn("original_url", F.trim("order_url")).withColumn("final_url", F.lit(None).cast("string"))
     out = out.withColumn("__cur", F.col("original_url"))
     for _ in range(hops):

@@ -55,10 +55,39 @@ def rolling_mean(c: str, partition: list[str], order: str, rows: int = 7) -> Col
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
-    """Keep the first k rows of each group under a total order, numbered 1..k."""
+    """Keep the first k rows of each group under a total order, numbered 1..k.
+
+    Without groups this is a distributed top-k (each task keeps its own k best,
+    then k rows per task are merged), so the whole input never sits in one task.
+    """
+    if not group:
+        best = df.orderBy(*order).limit(k)
+        return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def ordered_row_number(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..n under a total order without moving them into one task.
+
+    Rows are range-partitioned on the order and numbered inside their partition;
+    each partition is then shifted by the row counts of the partitions before it,
+    a table of one row per partition.
+    """
+    parts = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    r = df.repartitionByRange(int(parts), *order).withColumn("__pid", F.spark_partition_id())
+    r = r.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
+    sizes = r.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select("__pid", F.coalesce(
+        F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    ).alias("__offset"))
+    # One row per partition, so broadcasting the offsets is bounded by the partition count.
+    return (
+        r.join(F.broadcast(offsets), "__pid")
+        .withColumn(name, (F.col("__offset") + F.col("__local")).cast("int"))
+        .drop("__pid", "__local", "__offset")
+    )
+
+
 def zero_money() -> Column:
     return F.lit(0).cast("decimal(18,2)")

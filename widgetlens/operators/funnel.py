@@ -304,7 +304,7 @@ def merchant_value(merchant_daily: DataFrame, spend: DataFrame, brands: DataFram
         once(merchant_daily, ["date", "merchant"])
         .where((F.col("date") >= lo) & (F.col("date") < hi))
         .withColumn("mkey", fold_name("merchant"))
-        .join(F.broadcast(names.select("mkey", "merchant").withColumnRenamed("merchant", "brand")), "mkey")
+        .join(names.select("mkey", "merchant").withColumnRenamed("merchant", "brand"), "mkey")
         .select(F.col("brand").alias("merchant"), F.col("date").alias("day"), "widget_loads",
                 (F.coalesce("widget_displays", F.lit(0)) + F.coalesce("email_displays", F.lit(0))
                  + F.coalesce("collective_displays", F.lit(0))).alias("displays"),
@@ -411,9 +411,8 @@ def top_advertisers(spend: DataFrame, candidates: DataFrame, start, end, k: int
     )
     per = kept.groupBy("order_brand_name").agg(
         F.sum("billable_amount").cast(MONEY).alias("spend"), F.countDistinct("order_id").alias("orders"))
-    w = Window.orderBy(F.col("spend").desc(), F.col("order_brand_name"))
     return (
-        per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        top_k_per_group(per, [], [F.col("spend").desc(), F.col("order_brand_name")], k)
         .select(F.col("rank").cast("int"), "order_brand_name", "spend", "orders")
     )
 
@@ -476,7 +475,7 @@ def publisher_daily_displays(merchant_daily: DataFrame, brands: DataFrame, as_of
         once(merchant_daily, ["date", "merchant"])
         .where((F.col("date") >= F.date_sub(F.lit(end), days)) & (F.col("date") < F.lit(end)))
         .withColumn("mkey", fold_name("merchant"))
-        .join(F.broadcast(names), "mkey")
+        .join(names, "mkey")
         .groupBy(F.col("brand").alias("merchant"), F.col("date").alias("day"), "seg")
         .agg(F.sum(F.coalesce("widget_displays", F.lit(0)) + F.coalesce("email_displays", F.lit(0))
                    + F.coalesce("collective_displays", F.lit(0))).alias("displays"))
@@ -556,7 +555,7 @@ def geo_counts(conversions: DataFrame, zips: DataFrame) -> DataFrame:
     """Conversions per shipping point and publisher; codes without coordinates drop out."""
     conv = once(conversions.where(F.col("version") == "v3"), "order_id").where(F.col("shipping_zip").isNotNull())
     return (
-        conv.join(F.broadcast(zips.select(F.col("zip").alias("shipping_zip"), "lat", "lng")), "shipping_zip")
+        conv.join(zips.select(F.col("zip").alias("shipping_zip"), "lat", "lng"), "shipping_zip")
         .groupBy("lat", "lng", "publisher_name").agg(F.countDistinct("order_id").alias("conversions"))
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from widgetlens.functions.exprs import ratio
-from widgetlens.operators.common import as_date, check_range, once
+from widgetlens.operators.common import as_date, check_range, once, top_k_per_group
 
 
 def change_band(df: DataFrame, keys: list[str], order: str, value: str = "value", dp: int = 4) -> DataFrame:
@@ -79,8 +79,8 @@ def top_n_plus_other(merchant_daily: DataFrame, metric: str, start, end, n: int
     d = once(merchant_daily, ["date", "merchant"]).where(F.col("date").between(F.lit(s), F.lit(e)))
     totals = d.groupBy("merchant").agg(F.sum(metric).alias("total"))
     top = (
-        totals.withColumn("r", F.row_number().over(Window.orderBy(F.col("total").desc_nulls_last(), "merchant")))
-        .where(F.col("r") <= n).select("merchant", F.lit(True).alias("is_top"))
+        top_k_per_group(totals, [], [F.col("total").desc_nulls_last(), F.col("merchant")], n, "r")
+        .select("merchant", F.lit(True).alias("is_top"))
     )
     # The top list has at most n rows, so broadcasting it is safe.
     grouped = d.join(F.broadcast(top), "merchant", "left").withColumn(

@@ -36,10 +36,10 @@ def canonicalize_names(daily: DataFrame, brands: DataFrame, aliases: DataFrame |
     """Replace merchant spellings by canonical brand names; unknown names pass through."""
     canon = brands.groupBy(name_key("name").alias("k")).agg(F.min("name").alias("canonical"))
     out = daily.withColumn("original_merchant", F.col("merchant")).withColumn("k", name_key("merchant"))
-    out = out.join(F.broadcast(canon), "k", "left")
+    out = out.join(canon, "k", "left")
     if aliases is not None:
         a = aliases.select(F.col("spelling").alias("original_merchant"), F.col("canonical").alias("alias_canonical"))
-        out = out.join(F.broadcast(a), "original_merchant", "left")
+        out = out.join(a, "original_merchant", "left")
         name = F.coalesce("alias_canonical", "canonical", "original_merchant")
     else:
         name = F.coalesce("canonical", "original_merchant")

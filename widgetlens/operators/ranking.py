@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from widgetlens.functions.exprs import ratio
+from widgetlens.operators.common import ordered_row_number
 
 
 def pair_totals(clean: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def impute_cost_per_conversion(pairs: DataFrame, brands: DataFrame) -> DataFrame
     p = pairs.withColumns({
         "pair_cost": F.round(ratio("spend", "conversions"), 2),
         "brand_cost": F.round(ratio(F.sum("spend").over(brand_w), F.sum("conversions").over(brand_w)), 2),
-    }).join(F.broadcast(rate), "brand_name", "left")
+    }).join(rate, "brand_name", "left")
     p = _with_scalar(p, glob)
     cost = F.coalesce("pair_cost", "brand_cost", "rate_card", "global_cost")
     source = (
@@ -117,8 +118,7 @@ def impute_cost_per_conversion(pairs: DataFrame, brands: DataFrame) -> DataFrame
 
 def publisher_impression_rank(clean: DataFrame) -> DataFrame:
     per = clean.groupBy("publisher").agg(F.sum("impressions").cast("bigint").alias("impressions"))
-    w = Window.orderBy(F.col("impressions").desc(), F.col("publisher"))
-    return per.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ordered_row_number(per, [F.col("impressions").desc(), F.col("publisher")])
 
 
 def blended_rank(scores: DataFrame, rpm: DataFrame) -> DataFrame:
