@@ -25,7 +25,7 @@ def _post(spark, pairs, publisher="p"):
 
 def test_dominance_scores_match_known_values(spark):
     post = _post(spark, KNOWN_PAIRS)
-    got = bayes.rank_by_dominance(post, bayes.pairwise_dominance(post)).orderBy("brand_name").collect()
+    got = bayes.rank_by_dominance(post).orderBy("brand_name").collect()
     assert [r.score for r in got] == pytest.approx(KNOWN_SCORES, abs=1e-9)
     assert [r["rank"] for r in got] == [4, 1, 2, 3, 5]
 

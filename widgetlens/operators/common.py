@@ -89,5 +89,22 @@ def ordered_row_number(df: DataFrame, order: list[Column], name: str = "rank", p
     )
 
 
+SMALL_SIDE_ROWS = 1_000_000  # largest row count a join side may have to be broadcast
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = SMALL_SIDE_ROWS) -> DataFrame:
+    """Join a large row set to a side that is usually small, choosing the strategy by a measured size.
+
+    The small side is counted first. Under ``max_rows`` it is broadcast, so the
+    large side keeps its partitioning and its work stays spread over all tasks.
+    Above it both sides are shuffled on the key (a sort-merge join, where adaptive
+    execution splits skewed keys); the hint also stops the planner from
+    broadcasting the large side on a wrong size estimate.
+    """
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small.hint("merge"), on, how)
+
+
 def zero_money() -> Column:
     return F.lit(0).cast("decimal(18,2)")
