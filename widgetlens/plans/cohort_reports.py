@@ -71,7 +71,7 @@ def basket_line_items(spark: SparkSession, folder: str) -> DataFrame:
 def next_product_recommendations(spark: SparkSession, folder: str, k: int = 5, output: str | None = None) -> DataFrame:
     """Top converted products after each publisher product, by sales; written as CSV with a header."""
     recs = baskets.next_products_by_sales(basket_line_items(spark, folder), k)
-    write_csv(recs, output or os.path.join(work_dir(spark, "next_product_recommendations"), "latest"))
+    write_csv(recs, output or work_dir(spark, "next_product_recommendations"))
     return recs
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from widgetlens.operators import monitoring
@@ -53,5 +51,5 @@ FROM d GROUP BY 1, 2
 def monthly_anomaly_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merchants whose monthly GMV or order count moved sharply; flags are saved as CSV."""
     flags = monitoring.monthly_anomaly_scan(read_table(spark, folder, "merchant_daily"))
-    write_csv(flags, output or os.path.join(work_dir(spark, "monthly_anomaly_scan"), "latest"))
+    write_csv(flags, output or work_dir(spark, "monthly_anomaly_scan"))
     return flags

@@ -43,12 +43,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for job state and outputs under the cluster's shared checkpoint folder.
 
-    The shared folder is read from ``spark.checkpoint.dir``. When the session has
-    none (a local run), a fresh local folder is made and registered, so that the
-    same code path works in development.
+    The shared folder is read from ``spark.checkpoint.dir``. A cluster session
+    without it is an error; a local session gets a fresh temporary folder, so that
+    the same code path works in development.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that every executor can reach")
         base = tempfile.mkdtemp(prefix="widgetlens-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))

@@ -1,27 +1,51 @@
-"""Result writers: CSV reports, run-date snapshots, named report folders."""
+"""Result writers: CSV reports, run-date snapshots, named report folders.
+
+Writers never replace or delete earlier output. Each run writes into a new
+folder (or appends rows tagged with a run id), so a rerun, a retried job or two
+concurrent runs cannot destroy a result someone else is reading.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def run_id() -> str:
+    """A name for one run: UTC time to the second plus a random suffix."""
+    return f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def run_folder(parent: str) -> str:
+    """A new folder under ``parent`` for one run's output."""
+    return os.path.join(parent, run_id())
 
 
-def write_csv(df: DataFrame, path: str) -> str:
-    """Write a report as CSV with a header row (replaces an earlier run)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, parent: str) -> str:
+    """Write a report as CSV with a header row into a new run folder under ``parent``; return that folder."""
+    path = run_folder(parent)
+    df.write.mode("errorifexists").option("header", True).csv(path)
     return path
 
 
+def read_csv(df: DataFrame, path: str) -> DataFrame:
+    """Read back a report written by ``write_csv`` with the schema it was written from."""
+    return df.sparkSession.read.schema(df.schema).option("header", True).option("multiLine", True).csv(path)
+
+
 def write_snapshot(df: DataFrame, path: str, partition_col: str) -> str:
-    """Write one partition per run date; rerunning a date replaces only that partition."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    return path
+    """Append one run's rows partitioned by run date and run id; return the run id.
+
+    A rerun of a date adds a new run id beside the earlier one instead of
+    replacing it; readers pick the run they want.
+    """
+    rid = run_id()
+    df.withColumn("run_id", F.lit(rid)).write.mode("append").partitionBy(partition_col, "run_id").parquet(path)
+    return rid
 
 
 def append_table(df: DataFrame, path: str) -> str:
@@ -30,9 +54,11 @@ def append_table(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_report(frames: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Save several named result tables together, one CSV folder each."""
+def write_report(frames: dict[str, DataFrame], parent: str) -> dict[str, str]:
+    """Save several named result tables together in one new run folder, one CSV folder each."""
+    folder = run_folder(parent)
     out = {}
     for name, df in frames.items():
-        out[name] = write_csv(df, os.path.join(folder, name))
+        out[name] = os.path.join(folder, name)
+        df.write.mode("errorifexists").option("header", True).csv(out[name])
     return out
