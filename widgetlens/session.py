@@ -56,3 +56,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
         spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
     path = os.path.join(base, name)
     return path
+
+
+def checkpointed(df):
+    """Write a DataFrame to the shared checkpoint folder and continue from the written copy.
+
+    Used where one expensive intermediate feeds several branches of a plan: it
+    is computed once, its lineage is cut (a lost executor re-reads the files
+    instead of recomputing everything before it), and its hash partitioning is
+    kept, so joins on the same key need no further shuffle.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(os.path.dirname(work_dir(spark, "rdd")), "rdd"))
+    return df.checkpoint(eager=True)
