@@ -14,14 +14,14 @@ from widgetlens.streaming import history, incremental, ingest
 
 def ad_event_ingest(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Stream the raw events into the clean day-partitioned table and return the table."""
-    state = state_dir or work_dir(spark, "ad_event_ingest")
+    state = state_dir or work_dir(spark, "ad_event_ingest", folder)
     ingest.ingest_events(spark, table_path(folder, "ad_events"), state).awaitTermination()
     return ingest.read_ingested(spark, state)
 
 
 def incremental_daily_rpl(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Keep the daily RPL table current from the event and spend streams and return it."""
-    state = state_dir or work_dir(spark, "incremental_daily_rpl")
+    state = state_dir or work_dir(spark, "incremental_daily_rpl", folder)
     incremental.run_incremental_rpl(spark, table_path(folder, "ad_events"), table_path(folder, "ad_spend"), state)
     return incremental.read_daily_rpl(spark, state)
 
@@ -29,5 +29,5 @@ def incremental_daily_rpl(spark: SparkSession, folder: str, state_dir: str | Non
 def conversion_history_upsert(spark: SparkSession, folder: str, cutoff=VERSION_CUTOFF,
                               table: str | None = None) -> DataFrame:
     """Stitch the two conversion computations at the cutoff and merge them by order into one history."""
-    target = table or os.path.join(work_dir(spark, "conversion_history"), str(cutoff))
+    target = table or os.path.join(work_dir(spark, "conversion_history", folder), str(cutoff))
     return history.upsert_history(spark, read_table(spark, folder, "conversions"), target, cutoff)

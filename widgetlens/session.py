@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -40,7 +41,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     return builder.getOrCreate()
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
+def work_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     """A folder for job state and outputs under the cluster's shared checkpoint folder.
 
     The shared folder is read from ``spark.checkpoint.dir``. A cluster session
@@ -55,6 +56,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
     path = os.path.join(base, name)
+    if source is not None:
+        # State kept across runs belongs to one input: a job resumed on the same
+        # folder finds its state again, a job on another folder starts afresh.
+        path = os.path.join(path, "source-" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16])
     return path
 
 
