@@ -32,11 +32,6 @@ def write_csv(df: DataFrame, parent: str) -> str:
     return path
 
 
-def read_csv(df: DataFrame, path: str) -> DataFrame:
-    """Read back a report written by ``write_csv`` with the schema it was written from."""
-    return df.sparkSession.read.schema(df.schema).option("header", True).option("multiLine", True).csv(path)
-
-
 def write_snapshot(df: DataFrame, path: str, partition_col: str) -> str:
     """Append one run's rows partitioned by run date and run id; return the run id.
 
