@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,3 +141,59 @@ def test_redirects_follow_chains_and_keep_one_row_per_ticket(spark):
          ("http://z", "http://z")], "original_url string, redirected_url string")
     got = {r.ticket: r.final_url for r in resolve_redirects(tickets, redirects).collect()}
     assert got == {1: "http://c", 2: "http://c", 3: None, 4: None}
+
+
+def _grid_pdf(alpha, beta):
+    """Beta density on the fixed grid g / 9999, evaluated directly in NumPy."""
+    x = np.arange(10000) / 9999.0
+    lnb = math.lgamma(alpha) + math.lgamma(beta) - math.lgamma(alpha + beta)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        logp = (alpha - 1) * np.log(x) + (beta - 1) * np.log1p(-x) - lnb
+    pdf = np.exp(logp)
+    pdf[0] = beta if alpha == 1 else 0.0
+    pdf[-1] = alpha if beta == 1 else 0.0
+    return np.nan_to_num(pdf, nan=0.0)
+
+
+def test_cost_weighted_overlap_matches_brute_force(spark):
+    pairs = [(2079, 3), (14534, 19), (7998, 4), (3002, 1)]
+    costs_by_brand = [2.5, 1.0, None, 4.0]  # made up for the test; b2 has no cost
+    post = _post(spark, pairs)
+    costs = spark.createDataFrame(
+        [("p", f"b{i}", c, float(i)) for i, c in enumerate(costs_by_brand)],
+        "publisher string, brand_name string, cost_per_conversion double, rpm double")
+    got = {r.brand_name: r.score for r in bayes.cost_weighted_overlap(post, costs).collect()}
+
+    w = np.full(10000, 1.0 / 9999)
+    w[0] = w[-1] = 0.5 / 9999
+    pdfs = [_grid_pdf(conv + 1.0, imp - conv + 1.0) for imp, conv in pairs]
+    for i, ci in enumerate(costs_by_brand):
+        if ci is None:
+            assert got[f"b{i}"] is None
+            continue
+        overlaps = []
+        for j, cj in enumerate(costs_by_brand):
+            if j == i:
+                continue
+            mine = ci * pdfs[i]
+            low = mine if cj is None else np.minimum(mine, cj * pdfs[j])
+            overlaps.append(np.sum(w * low) / np.sum(w * mine))
+        assert got[f"b{i}"] == pytest.approx(np.mean(overlaps), abs=1e-9)
+
+
+def test_dominance_matrix_matches_brute_force(spark):
+    pairs = [(2079, 0), (14534, 19), (7998, 4), (3002, 1), (3002, 1), (40, 39)]
+    post = _post(spark, pairs)
+    got = {(r.brand_i, r.brand_j): r.dominance for r in bayes.pairwise_dominance(post).collect()}
+    assert len(got) == len(pairs) * (len(pairs) - 1)
+
+    w = np.full(10000, 1.0 / 9999)
+    w[0] = w[-1] = 0.5 / 9999
+    pdfs = [_grid_pdf(conv + 1.0, imp - conv + 1.0) for imp, conv in pairs]
+    for i in range(len(pairs)):
+        for j in range(len(pairs)):
+            if i != j:
+                mass = w * pdfs[i]
+                want = np.sum(np.where(pdfs[i] > pdfs[j], mass, 0.0)) / np.sum(mass)
+                assert got[(f"b{i}", f"b{j}")] == pytest.approx(want, abs=1e-9)
+    assert got[("b3", "b4")] == 0.0 and got[("b4", "b3")] == 0.0
