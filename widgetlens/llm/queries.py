@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widgetlens.llm import decontamination, language, ngram_join, secrets, toxicity
+from widgetlens.llm import (decontamination, language, line_dedup, ngram_join, passages, secrets, segmentation, toxicity,
+                            vectors)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +59,23 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 85 percent or more."""
     return ngram_join.similar_documents(table(spark, folder, "documents"), n=4, percent=85)
+
+
+def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that 15 or more sites share."""
+    return line_dedup.remove_boilerplate(table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings of one label with a cosine of 0.98 or more."""
+    return vectors.near_duplicates(table(spark, folder, "embeddings"), min_cosine=0.98)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 or more words that documents share with earlier ones."""
+    return passages.shared_passages(table(spark, folder, "documents"))
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two different random segmentations of every document into SentencePiece pieces."""
+    return segmentation.sample_segmentations(table(spark, folder, "documents"), segmentation.load_pieces(), k=2)

@@ -126,7 +126,7 @@ def learn(docs: DataFrame, training_rows: tuple[int, int] = TRAINING_ROWS) -> Mo
     return Model(weights.astype(np.float32), bias, np.exp(moves))
 
 
-def _first_copies(found: words.Words, tries: int = 6) -> np.ndarray:
+def _first_copies(found: words.Words, tries: int = 16) -> np.ndarray:
     """Marks texts unlike all before them; copies would make each of their words look typical.
 
     Texts count as alike if any of ``tries`` random choices of a four-word run is the same in both.
@@ -158,12 +158,12 @@ def _word_labels(features: np.ndarray, doc: np.ndarray, label: np.ndarray) -> np
     return (marks[features].any(axis=1) & (label[doc] == 1)).astype(np.int64)
 
 
-def score(docs: DataFrame, model: Model, tagged_from: float = 0.5) -> DataFrame:
+def score(docs: DataFrame, model: Model, tagged_from: float = 0.5, carry: tuple[str, ...] = ()) -> DataFrame:
     """Toxicity of each text: doc_id, score (0 to 1) and the spans of its toxic words.
 
     Spans are character ranges, end exclusive, of words with a probability of
     ``tagged_from`` or more; neighbours are one span. Null texts and texts without words
-    score 0. Returns a row for each input row.
+    score 0. Returns a row for each input row, with the columns named in ``carry``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     span = pa.struct({"start": pa.int64(), "end": pa.int64()})
@@ -189,7 +189,10 @@ def score(docs: DataFrame, model: Model, tagged_from: float = 0.5) -> DataFrame:
                 else:
                     spans[row].append({"start": int(chars[found.start[i]] - zero), "end": int(chars[found.end[i]] - zero)})
                 previous = (row, i)
-            yield pa.record_batch({"doc_id": block.column("doc_id"), "score": most, "spans": pa.array(spans, pa.list_(span))})
+            yield pa.record_batch({"doc_id": block.column("doc_id"), "score": most, "spans": pa.array(spans, pa.list_(span)),
+                                   **{c: block.column(c) for c in carry}})
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(tag, "doc_id long, score double, spans array<struct<start: long, end: long>>")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       *[c for c in carry if c != "text"])
+    schema = "doc_id long, score double, spans array<struct<start: long, end: long>>"
+    return rows.mapInArrow(tag, ", ".join([schema, *[f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in carry]]))
