@@ -120,7 +120,6 @@ def _links(docs: DataFrame, items: DataFrame, n: int, percent: int) -> DataFrame
     entries = items.select("item", "size", F.size("prefix").alias("prefix_size"), F.posexplode("prefix").alias("at", "gram"))
     met = entries.groupBy("gram").agg(F.count("gram").alias("holders")).where("holders > 1")
     entries = checkpointed(entries.join(met.select("gram"), "gram"))
-    sets = checkpointed(_sets(docs.join(entries.select(F.col("item").alias("doc_id")).distinct(), "doc_id", "semi"), n))
 
     # The typical item of an n-gram shares the largest part of its prefix with others.
     typical = entries.groupBy("item").agg((F.count("gram") / F.first("prefix_size")).alias("common"))
@@ -131,7 +130,7 @@ def _links(docs: DataFrame, items: DataFrame, n: int, percent: int) -> DataFrame
         F.col("centre.size").alias("other_size"), F.col("centre.at").alias("other_at")))
     pairs = entries.where((F.col("item") != F.col("other")) & _may_match(
         F.col("size"), F.col("at"), F.col("other_size"), F.col("other_at"), percent))
-    first = checkpointed(_verified(pairs.select(F.col("item").alias("a"), F.col("other").alias("b")), sets, percent))
+    first = checkpointed(_verified(pairs.select(F.col("item").alias("a"), F.col("other").alias("b")), docs, n, percent))
 
     # Items outside the typical one's group still need comparing with all other groups there.
     group = components(first)
@@ -147,7 +146,7 @@ def _links(docs: DataFrame, items: DataFrame, n: int, percent: int) -> DataFrame
                      & _may_match(F.col("size_l"), F.col("at_l"), F.col("size"), F.col("at"), percent)
                      & (_least_difference("parity_l", "parity") <= F.col("size_l") + F.col("size")
                         - 2 * _least_overlap(F.col("size_l"), F.col("size"), percent)))
-    return first.union(_verified(rest.select(F.col("item_l").alias("a"), F.col("item").alias("b")), sets, percent))
+    return first.union(_verified(rest.select(F.col("item_l").alias("a"), F.col("item").alias("b")), docs, n, percent))
 
 
 def _least_overlap(size_a: Column, size_b: Column, percent: int) -> Column:
@@ -177,9 +176,11 @@ def _sets(docs: DataFrame, n: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(gather, "doc_id long, grams array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose whole sets are similar enough, each computed once."""
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Pairs whose whole sets are similar enough, each computed once; only their documents are read for it."""
+    pairs = checkpointed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    held = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = checkpointed(_sets(docs.join(held, "doc_id", "semi"), n))
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("grams_b")), "b"))
     shared = both.select("a", "b", (F.size("grams_a") + F.size("grams_b")).alias("total"),
