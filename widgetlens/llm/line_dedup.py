@@ -17,10 +17,10 @@ SKETCH_BITS = 12  # 4,096 registers: a standard error of 1.6 percent
 ERROR = 0.08  # five standard errors
 
 
-def _key(line: Column) -> Column:
-    """A line's hash, ignoring case and outer white space; null for a blank line."""
-    text = F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
-    return F.when(text != "", F.xxhash64(text))
+def _keys(text: str) -> Column:
+    """A hash of each line, ignoring case and outer white space; null for a blank line."""
+    trimmed = F.transform(F.split(F.lower(text), "\n"), lambda line: F.btrim(line, F.lit(" \t\r\f\v\u00a0")))
+    return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source", carry: tuple[str, ...] = ()) -> DataFrame:
@@ -37,11 +37,11 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str =
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64(site).alias("site"), F.col(site).isNotNull().alias("known"),
                        F.struct(F.lit(0).alias("none"), *carry).alias("carried"))
-    keys = F.array_compact(F.transform(F.split("text", "\n"), _key))
-    lines = docs.where("known").select("site", F.explode(F.array_distinct(keys)).alias("line"))
+    held = checkpointed(docs.select("doc_id", F.when(F.col("known"), F.col("site")).alias("site"), F.explode(F.array_distinct(F.array_compact(_keys("text")))).alias("line")))
     # A line on one site only needs no sketch.
-    spread = lines.groupBy("line").agg(F.min("site").alias("a"), F.max("site").alias("b")).where("a != b").select("line")
-    lines = checkpointed(lines.groupBy("line", "site").agg(F.count("site").alias("n")).join(spread, "line").select("line", "site"))
+    spread = held.groupBy("line").agg(F.min("site").alias("a"), F.max("site").alias("b")).where("a != b").select("line")
+    lines = held.where("site is not null").groupBy("line", "site").agg(F.count("site").alias("n"))
+    lines = checkpointed(lines.join(spread, "line").select("line", "site"))
 
     sketches = lines.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"))
     sites = sketches.select("line", F.hll_sketch_estimate("sketch").alias("sites"))
@@ -49,12 +49,11 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str =
     exact = lines.join(sites.where(close), "line", "semi").groupBy("line").agg(F.count_distinct("site").alias("sites"))
     frequent = sites.where(~close).union(exact).where(F.col("sites") >= min_sites).select("line")
 
-    found = docs.where("doc_id is not null").select("doc_id", F.explode(F.array_distinct(keys)).alias("line"))
-    found = found.join(frequent, "line").groupBy("doc_id").agg(F.collect_set("line").alias("frequent"))
-    marked = docs.join(found, "doc_id", "left").withColumn("all", F.coalesce(keys, F.array()))
-    repeated = F.size(F.filter("all", lambda k: F.array_contains("frequent", k)))
-    marked = marked.select("doc_id", "text", "carried", "frequent", F.size("all").alias("n_lines"), F.when(F.col("frequent").isNull(), 0).otherwise(repeated).alias("n"))
+    found = held.where("doc_id is not null").join(frequent, "line").groupBy("doc_id").agg(F.collect_set("line").alias("frequent"))
+    marked = docs.join(found, "doc_id", "left").withColumn("keys", F.coalesce(_keys("text"), F.array()))
+    marked = marked.select("doc_id", "text", "carried", "frequent", "keys", F.size(F.array_compact("keys")).alias("n_lines"),
+                           F.when(F.col("frequent").isNull(), 0).otherwise(F.size(F.filter("keys", lambda k: F.array_contains("frequent", k)))).alias("n"))
     frames = (F.col("n") > 0) & (F.col("n") < F.col("n_lines")) & ((F.col("n") < 3) | (F.col("n") * 3 <= F.col("n_lines")))
-    kept = F.filter(F.split("text", "\n"), lambda line: ~F.coalesce(F.array_contains("frequent", _key(line)), F.lit(False)))
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.coalesce(F.array_contains("frequent", F.get("keys", i)), F.lit(False)))
     return marked.select("doc_id", F.when(frames, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"),
                          "n_lines", F.when(frames, F.col("n")).otherwise(0).alias("n_removed"), *[F.col("carried")[c].alias(c) for c in carry])
