@@ -23,8 +23,9 @@ from widgetlens.llm import words
 from widgetlens.llm.links import components
 from widgetlens.session import checkpointed
 
-FREQUENCY_SLOTS = 1 << 20  # counters of n-gram frequency; n-grams share them by hash
+FREQUENCY_SLOTS = 1 << 18  # counters of n-gram frequency; n-grams share them by hash
 SUFFIX_BITS = 1024  # parity bits that bound how far two sets differ
+BROADCAST_IDS = 1_000_000  # document ids, 8 bytes each, that may be sent to every executor
 
 
 def similar_documents(docs: DataFrame, n: int = 4, percent: int = 85, frequency_slots: int = FREQUENCY_SLOTS) -> DataFrame:
@@ -180,6 +181,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFr
     """Pairs whose whole sets are similar enough, each computed once; only their documents are read for it."""
     pairs = checkpointed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     held = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if pairs.count() * 2 <= BROADCAST_IDS:  # else the texts are shuffled to find them
+        held = F.broadcast(held)
     sets = checkpointed(_sets(docs.join(held, "doc_id", "semi"), n))
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("grams_b")), "b"))
