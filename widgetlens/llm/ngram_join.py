@@ -24,7 +24,7 @@ from widgetlens.llm.links import components
 from widgetlens.session import checkpointed
 
 FREQUENCY_SLOTS = 1 << 18  # counters of n-gram frequency; n-grams share them by hash
-SUFFIX_BITS = 1024  # parity bits that bound how far two sets differ
+PARITY_BITS = 1024  # bits that bound how far two sets differ; larger sets have a bit for each n-gram at least
 BROADCAST_IDS = 1_000_000  # document ids, 8 bytes each, that may be sent to every executor
 
 
@@ -99,7 +99,8 @@ def _signatures(docs: DataFrame, n: int, percent: int, frequencies: np.ndarray)
                     own_first = np.lexsort((own, rank))
                 sizes.append(size)
                 prefixes.append(own[own_first].view(np.int64))
-                bits = np.bincount((own >> np.uint64(40)).astype(np.int64) % SUFFIX_BITS, minlength=SUFFIX_BITS) & 1
+                width = max(PARITY_BITS, 1 << (size - 1).bit_length()) if size else PARITY_BITS
+                bits = np.bincount((own >> np.uint64(40)).astype(np.int64) % width, minlength=width) & 1
                 parities.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
                 sums[:, i] = own.sum(dtype=np.uint64), words.mix(own).sum(dtype=np.uint64)
             yield pa.record_batch({
@@ -131,7 +132,7 @@ def _links(docs: DataFrame, items: DataFrame, n: int, percent: int) -> DataFrame
         F.col("centre.size").alias("other_size"), F.col("centre.at").alias("other_at")))
     pairs = entries.where((F.col("item") != F.col("other")) & _may_match(
         F.col("size"), F.col("at"), F.col("other_size"), F.col("other_at"), percent))
-    first = checkpointed(_verified(pairs.select(F.col("item").alias("a"), F.col("other").alias("b")), docs, n, percent))
+    first = checkpointed(_verified(pairs.select(F.col("item").alias("a"), F.col("other").alias("b")), items, docs, n, percent))
 
     # Items outside the typical one's group still need comparing with all other groups there.
     group = components(first)
@@ -140,14 +141,12 @@ def _links(docs: DataFrame, items: DataFrame, n: int, percent: int) -> DataFrame
                .select("gram", "item", "size", "at", F.coalesce("group", "item").alias("group"),
                        (F.coalesce("group", "item") != F.coalesce("other_group", "other")).alias("outside")))
     split = entries.groupBy("gram").agg(F.max("outside").alias("any")).where("any").select("gram")
-    entries = checkpointed(entries.join(split, "gram").join(items.select("item", "size", "parity"), ["item", "size"]))
+    entries = checkpointed(entries.join(split, "gram"))
     left = entries.where("outside").select(*[F.col(c).alias(f"{c}_l") for c in entries.columns])
     rest = left.join(entries, (F.col("gram") == F.col("gram_l")) & (F.col("group") != F.col("group_l"))
                      & (~F.col("outside") | (F.col("item_l") < F.col("item")))
-                     & _may_match(F.col("size_l"), F.col("at_l"), F.col("size"), F.col("at"), percent)
-                     & (_least_difference("parity_l", "parity") <= F.col("size_l") + F.col("size")
-                        - 2 * _least_overlap(F.col("size_l"), F.col("size"), percent)))
-    return first.union(_verified(rest.select(F.col("item_l").alias("a"), F.col("item").alias("b")), docs, n, percent))
+                     & _may_match(F.col("size_l"), F.col("at_l"), F.col("size"), F.col("at"), percent))
+    return first.union(_verified(rest.select(F.col("item_l").alias("a"), F.col("item").alias("b")), items, docs, n, percent))
 
 
 def _least_overlap(size_a: Column, size_b: Column, percent: int) -> Column:
@@ -162,9 +161,15 @@ def _may_match(size_a: Column, at_a: Column, size_b: Column, at_b: Column, perce
         after >= _least_overlap(size_a, size_b, percent))
 
 
-def _least_difference(a: str, b: str) -> Column:
-    """Suffix filter: each parity bit that differs stands for an n-gram that only one set has."""
-    return sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SUFFIX_BITS // 64))
+def _least_difference(a: Column, b: Column) -> Column:
+    """Suffix filter: each parity bit that differs stands for an n-gram that only one set has.
+
+    Widths are powers of two. Similar sets have the same width or twice the other's, which is
+    then folded.
+    """
+    width = F.least(F.size(a), F.size(b))
+    at = lambda bits, i: F.when(F.size(bits) > width, F.get(bits, i).bitwiseXOR(F.get(bits, i + width))).otherwise(F.get(bits, i))
+    return F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), lambda n, i: n + F.bit_count(at(a, i).bitwiseXOR(at(b, i))))
 
 
 def _sets(docs: DataFrame, n: int) -> DataFrame:
@@ -177,9 +182,13 @@ def _sets(docs: DataFrame, n: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(gather, "doc_id long, grams array<long>")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, items: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Pairs whose whole sets are similar enough, each computed once; only their documents are read for it."""
-    pairs = checkpointed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(items.select(F.col("item").alias(side), F.col("size").alias(f"size_{side}"), F.col("parity").alias(f"parity_{side}")), side)
+    most = F.col("size_a") + F.col("size_b") - 2 * _least_overlap(F.col("size_a"), F.col("size_b"), percent)
+    pairs = checkpointed(pairs.where(_least_difference(F.col("parity_a"), F.col("parity_b")) <= most).select("a", "b").distinct())
     held = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     if pairs.count() * 2 <= BROADCAST_IDS:  # else the texts are shuffled to find them
         held = F.broadcast(held)
