@@ -78,14 +78,17 @@ def conversations(messages: DataFrame) -> DataFrame:
 
 
 def _roots(replies: DataFrame) -> DataFrame:
-    """The first message above each one and the distance to it; each pass doubles the steps taken."""
-    at = checkpointed(replies.select("topic", "message_id", F.coalesce("parent_id", "message_id").alias("up"),
-                                     F.col("parent_id").isNotNull().cast("long").alias("depth")))
+    """The first message above each one and the distance to it.
+
+    Each pass doubles the steps taken by messages that have not arrived; the others rest.
+    """
+    columns = ["topic", "message_id", "up", "depth"]
+    at = replies.select("topic", "message_id", F.coalesce("parent_id", "message_id").alias("up"), F.col("parent_id").isNotNull().cast("long").alias("depth"))
+    arrived, going = at.where("depth = 0"), at.where("depth > 0")
     while True:
-        above = at.select("topic", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        at = checkpointed(at.join(above.where("more > 0"), ["topic", "up"], "left").select(
-            "topic", "message_id", F.coalesce("next", "up").alias("up"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")))
-        if not at.agg(F.max("moved")).first()[0]:
-            return at.select("topic", "message_id", F.col("up").alias("conversation_id"), "depth")
-        at = at.drop("moved")
+        above = arrived.where("depth > 0").union(going).select("topic", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        moved = checkpointed(going.join(above, ["topic", "up"], "left").select(
+            "topic", "message_id", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")))
+        arrived, going = arrived.union(moved.where("not moved").select(columns)), moved.where("moved").select(columns)
+        if going.isEmpty():
+            return arrived.select("topic", "message_id", F.col("up").alias("conversation_id"), "depth")
