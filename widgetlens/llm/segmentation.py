@@ -41,6 +41,7 @@ class Pieces(NamedTuple):
     hashes: list[np.ndarray]  # by length: sorted hashes of the pieces
     ids: list[np.ndarray]
     seen: np.ndarray  # by the first 20 bits of a hash: whether any piece has them
+    begun: np.ndarray  # likewise: whether a longer piece begins so
     probability: np.ndarray  # by id, smoothed; only ratios between segmentations count
     byte_ids: np.ndarray  # the piece that stands for each single byte
     data: np.ndarray  # bytes of all pieces, by id
@@ -56,7 +57,7 @@ def load_pieces(path: str | None = None, smoothing: float = 0.3) -> Pieces:
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    texts, byte_ids, by_length = [], np.zeros(256, np.int32), {}
+    texts, byte_ids, by_length, begun = [], np.zeros(256, np.int32), {}, np.zeros(1 << 20, dtype=bool)
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i)
         if model.is_byte(i):
@@ -66,7 +67,9 @@ def load_pieces(path: str | None = None, smoothing: float = 0.3) -> Pieces:
             text = b""
         else:
             text = piece.replace("▁", " ").encode()
-            by_length.setdefault(len(text), []).append((_hash(text), i))
+            hashes = _hashes(text)
+            by_length.setdefault(len(text), []).append((hashes[-1], i))
+            begun[[h >> 44 for h in hashes[:-1]]] = True
         texts.append(text)
     ranks = np.arange(len(texts), dtype=np.float64)
     ranks[byte_ids] = len(texts)  # a byte is the last resort
@@ -78,15 +81,17 @@ def load_pieces(path: str | None = None, smoothing: float = 0.3) -> Pieces:
         ids.append(np.array([i for _, i in own], dtype=np.int32))
     seen = np.zeros(1 << 20, dtype=bool)
     seen[np.concatenate(hashes) >> np.uint64(44)] = True
-    return Pieces(hashes, ids, seen, (weight / weight.sum()) ** smoothing, byte_ids, np.frombuffer(b"".join(texts), np.uint8),
+    return Pieces(hashes, ids, seen, begun, (weight / weight.sum()) ** smoothing, byte_ids, np.frombuffer(b"".join(texts), np.uint8),
                   np.cumsum([0, *map(len, texts)]))
 
 
-def _hash(text: bytes) -> int:
-    h = 0
+def _hashes(text: bytes) -> list[int]:
+    """Hashes of a piece's beginnings, the whole piece last."""
+    h, out = 0, []
     for b in text:
         h = ((h + int(_BYTE[b])) * int(_STEP)) & (2**64 - 1)
-    return h
+        out.append(h)
+    return out
 
 
 class Lattice(NamedTuple):
@@ -98,8 +103,6 @@ class Lattice(NamedTuple):
     target: np.ndarray  # node where it ends
     piece: np.ndarray
     share: np.ndarray  # of all ways to its end, those that use the edge
-    log_share: np.ndarray
-    log_others: np.ndarray  # of the ways that use another edge there
     upto: np.ndarray  # sum of shares at a node up to the edge; 1 for its last
 
 
@@ -109,25 +112,26 @@ _ONE = 1 << 40  # shares are summed as whole numbers, so that a word's sums don'
 def build_lattice(data: np.ndarray, start: np.ndarray, length: np.ndarray, pieces: Pieces) -> Lattice:
     """Lattices of the words at ``start`` in ``data``; word i has length[i] + 1 nodes in a row."""
     node = np.cumsum(length + 1) - (length + 1)
-    at = np.repeat(start - (np.cumsum(length) - length), length) + np.arange(length.sum())
-    begin = np.repeat(node - (np.cumsum(length) - length), length) + np.arange(length.sum())
-    left = np.repeat(start + length, length) - at  # bytes to the end of the word
+    at = (np.repeat(start - (np.cumsum(length) - length), length) + np.arange(length.sum())).astype(np.int32)
+    begin = (np.repeat(node - (np.cumsum(length) - length), length) + np.arange(length.sum())).astype(np.int32)
+    left = (np.repeat(start + length, length) - at).astype(np.int32)  # bytes to the end of the word
     sources, ends, ids = [begin], [begin + 1], [pieces.byte_ids[data[at]]]
     h = np.zeros(len(at), dtype=np.uint64)
     for n in range(1, len(pieces.hashes)):
-        go = left >= n
-        at, begin, left, h = at[go], begin[go], left[go], h[go]
         if not len(at):
             break
-        h = (h + _BYTE[data[at + n - 1]]) * _STEP
+        h = (h + _BYTE[data[at + (n - 1)]]) * _STEP
+        bits = h >> np.uint64(44)
         known = pieces.hashes[n]
         if len(known):
-            may = np.flatnonzero(pieces.seen[h >> np.uint64(44)])
+            may = np.flatnonzero(pieces.seen[bits])
             k = np.minimum(np.searchsorted(known, h[may]), len(known) - 1)
             hit = known[k] == h[may]
             sources.append(begin[may[hit]])
             ends.append(begin[may[hit]] + n)
             ids.append(pieces.ids[n][k[hit]])
+        go = np.flatnonzero(pieces.begun[bits] & (left > n))
+        at, begin, left, h = at[go], begin[go], left[go], h[go]
     nodes = int((length + 1).sum())
     first = np.zeros(nodes + 1, dtype=np.int64)
     np.cumsum(np.bincount(np.concatenate(ends), minlength=nodes), out=first[1:])
@@ -159,10 +163,7 @@ def build_lattice(data: np.ndarray, start: np.ndarray, length: np.ndarray, piece
     upto[first[1:][has] - 1] = 1.0
     begins = np.zeros(nodes, dtype=bool)
     begins[node] = True
-    single = np.diff(first)[end] == 1
-    with np.errstate(divide="ignore"):
-        logs, others = np.log(share), np.where(single, -np.inf, np.log1p(-share))
-    return Lattice(first, begins, source, end, piece, share, logs, others, upto)
+    return Lattice(first, begins, source, end, piece, share, upto)
 
 
 def _choose(lattice: Lattice, node: np.ndarray, u: np.ndarray) -> np.ndarray:
@@ -229,10 +230,12 @@ def _top(lattice: Lattice, draws, first_word: int, end_word: int, key: int, k: i
                 anew.append(_choose(lattice, lattice.source[anew[-1:]], random.random(1))[0])
             word = first_word + int(lattice.begins[lattice.source[old[:leave]]].sum())
             path = np.concatenate([old[:leave], anew, edges[bounds[word + 1] : bounds[end_word]]])
-        logs = lattice.log_share[path]
+        share = lattice.share[path]
+        logs = np.log(share)
         before = np.cumsum(logs) - logs
         taken.append((path, float(logs.sum())))
-        sums = _highest(before + lattice.log_others[path], bound, random.exponential(size=len(path)))
+        with np.errstate(divide="ignore"):  # an edge with a share of 1 has no others beside it
+            sums = _highest(before + np.log1p(-share), bound, random.exponential(size=len(path)))
         sums[: leave + 1] = -np.inf  # these parts belong to the segmentation that it left
         parts.append((path, sums, before, {}))
     return taken, max(float(p[1].max()) for p in parts)
@@ -264,7 +267,7 @@ def sample_segmentations(docs: DataFrame, pieces: Pieces, k: int = 2) -> DataFra
     sample = pa.struct({"ids": pa.list_(pa.int32()), "log_probability": pa.float64(), "log_inclusion": pa.float64()})
 
     def draw(batches):
-        for block in words.blocks(batches, "text"):
+        for block in words.blocks(batches, "text", 1 << 20):
             texts = block.column("text")
             spaced = pc.binary_join_element_wise("", pc.fill_null(texts, ""), " ")
             keys = block.column("key").to_numpy().view(np.uint64)
