@@ -38,10 +38,10 @@ _BYTE = words.mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
 class Pieces(NamedTuple):
     """A vocabulary as arrays; all texts are bytes, with spaces for the model's word marks."""
 
-    hashes: list[np.ndarray]  # by length: sorted hashes of the pieces
-    ids: list[np.ndarray]
-    seen: np.ndarray  # by the first 20 bits of a hash: whether any piece has them
-    begun: np.ndarray  # likewise: whether a longer piece begins so
+    hashes: np.ndarray  # by id
+    held: np.ndarray  # by the first 20 bits of a hash: a piece that has them, or -1
+    after: np.ndarray  # by id: the next piece with the same bits, or -1
+    begun: np.ndarray  # by the first 20 bits: whether a longer piece begins so
     probability: np.ndarray  # by id, smoothed; only ratios between segmentations count
     byte_ids: np.ndarray  # the piece that stands for each single byte
     data: np.ndarray  # bytes of all pieces, by id
@@ -57,7 +57,8 @@ def load_pieces(path: str | None = None, smoothing: float = 0.3) -> Pieces:
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    texts, byte_ids, by_length, begun = [], np.zeros(256, np.int32), {}, np.zeros(1 << 20, dtype=bool)
+    texts, byte_ids, begun = [], np.zeros(256, np.int32), np.zeros(1 << 20, dtype=bool)
+    hashes, after, held = np.zeros(model.get_piece_size(), np.uint64), np.full(model.get_piece_size(), -1, np.int32), np.full(1 << 20, -1, np.int32)
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i)
         if model.is_byte(i):
@@ -67,21 +68,14 @@ def load_pieces(path: str | None = None, smoothing: float = 0.3) -> Pieces:
             text = b""
         else:
             text = piece.replace("▁", " ").encode()
-            hashes = _hashes(text)
-            by_length.setdefault(len(text), []).append((hashes[-1], i))
-            begun[[h >> 44 for h in hashes[:-1]]] = True
+            *begins, whole = _hashes(text)
+            begun[[h >> 44 for h in begins]] = True
+            hashes[i], after[i], held[whole >> 44] = whole, held[whole >> 44], i
         texts.append(text)
     ranks = np.arange(len(texts), dtype=np.float64)
     ranks[byte_ids] = len(texts)  # a byte is the last resort
     weight = np.where([len(t) > 0 for t in texts], 1 / (ranks + 2), 0)
-    hashes, ids = [], []
-    for n in range(max(by_length) + 1):
-        own = sorted(by_length.get(n, []))
-        hashes.append(np.array([h for h, _ in own], dtype=np.uint64))
-        ids.append(np.array([i for _, i in own], dtype=np.int32))
-    seen = np.zeros(1 << 20, dtype=bool)
-    seen[np.concatenate(hashes) >> np.uint64(44)] = True
-    return Pieces(hashes, ids, seen, begun, (weight / weight.sum()) ** smoothing, byte_ids, np.frombuffer(b"".join(texts), np.uint8),
+    return Pieces(hashes, held, after, begun, (weight / weight.sum()) ** smoothing, byte_ids, np.frombuffer(b"".join(texts), np.uint8),
                   np.cumsum([0, *map(len, texts)]))
 
 
@@ -117,19 +111,22 @@ def build_lattice(data: np.ndarray, start: np.ndarray, length: np.ndarray, piece
     left = (np.repeat(start + length, length) - at).astype(np.int32)  # bytes to the end of the word
     sources, ends, ids = [begin], [begin + 1], [pieces.byte_ids[data[at]]]
     h = np.zeros(len(at), dtype=np.uint64)
-    for n in range(1, len(pieces.hashes)):
-        if not len(at):
-            break
+    n = 0
+    while len(at):
+        n += 1
         h = (h + _BYTE[data[at + (n - 1)]]) * _STEP
         bits = h >> np.uint64(44)
-        known = pieces.hashes[n]
-        if len(known):
-            may = np.flatnonzero(pieces.seen[bits])
-            k = np.minimum(np.searchsorted(known, h[may]), len(known) - 1)
-            hit = known[k] == h[may]
-            sources.append(begin[may[hit]])
-            ends.append(begin[may[hit]] + n)
-            ids.append(pieces.ids[n][k[hit]])
+        piece = pieces.held[bits]
+        may = np.flatnonzero(piece >= 0)
+        piece, wanted = piece[may], h[may]
+        other = np.flatnonzero(pieces.hashes[piece] != wanted)
+        while len(other):
+            piece[other] = pieces.after[piece[other]]
+            other = other[(piece[other] >= 0) & (pieces.hashes[piece[other]] != wanted[other])]
+        hit = piece >= 0
+        sources.append(begin[may[hit]])
+        ends.append(sources[-1] + n)
+        ids.append(piece[hit])
         go = np.flatnonzero(pieces.begun[bits] & (left > n))
         at, begin, left, h = at[go], begin[go], left[go], h[go]
     nodes = int((length + 1).sum())
@@ -146,7 +143,8 @@ def build_lattice(data: np.ndarray, start: np.ndarray, length: np.ndarray, piece
     # Sum the probabilities of all ways to each node, from left to right.
     ways = np.zeros(nodes)
     ways[node] = 1.0
-    depth = (np.arange(nodes) - np.repeat(node, length + 1)).astype(np.uint8)[end]
+    count = np.diff(first)
+    depth = np.repeat((np.arange(nodes) - np.repeat(node, length + 1)).astype(np.uint8), count)
     by_depth = np.argsort(depth, kind="stable")
     bounds = np.searchsorted(depth[by_depth], np.arange(1, LONGEST + 2))
     weight = pieces.probability[piece]
@@ -156,10 +154,10 @@ def build_lattice(data: np.ndarray, start: np.ndarray, length: np.ndarray, piece
             part = ways[source[edges]] * weight[edges]
             new = np.flatnonzero(np.concatenate([[True], np.diff(end[edges]) > 0]))
             ways[end[edges][new]] = np.add.reduceat(part, new)
-    share = np.minimum(ways[source] * weight / ways[end], 1.0)
-    has = np.diff(first) > 0
+    share = np.minimum(ways[source] * weight / np.repeat(ways, count), 1.0)
+    has = count > 0
     total = np.cumsum((share * _ONE).astype(np.int64))
-    upto = (total - np.concatenate([[0], total])[first[end]]) / _ONE
+    upto = (total - np.repeat(np.concatenate([[0], total])[first[:-1]], count)) / _ONE
     upto[first[1:][has] - 1] = 1.0
     begins = np.zeros(nodes, dtype=bool)
     begins[node] = True
@@ -218,12 +216,16 @@ def _top(lattice: Lattice, draws, first_word: int, end_word: int, key: int, k: i
             if np.isneginf(bound):
                 break  # there are no others
             node = lattice.target[old[leave]]
-            choices = np.arange(lattice.first[node], lattice.first[node + 1])
+            lowest = lattice.first[node]
             gone = used.setdefault(leave, [old[leave]])
-            weight = np.where(np.isin(choices, gone), 0, lattice.share[choices])
-            edge = random.choice(choices, p=weight / weight.sum())
+            weight = lattice.share[lowest : lattice.first[node + 1]].copy()
+            weight[np.array(gone) - lowest] = 0
+            upto = np.cumsum(weight)
+            chosen = int(np.searchsorted(upto, random.random() * upto[-1], side="right"))
+            edge = lowest + chosen
             gone.append(edge)
-            rest = weight[choices != edge].sum()
+            weight[chosen] = 0
+            rest = weight.sum()
             sums[leave] = _highest(before[leave] + np.log(rest), bound, random.exponential()) if rest > 0 else -np.inf
             anew = [edge]
             while not lattice.begins[lattice.source[anew[-1]]]:
@@ -304,7 +306,7 @@ def _distinct(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[
 
 
 def _in_order(lattice: Lattice, path: np.ndarray) -> np.ndarray:
-    """Piece ids of a path from left to right; each word's edges come last piece first."""
+    """Piece ids of paths from left to right; each word's edges come last piece first."""
     last = np.flatnonzero(lattice.begins[lattice.source[path]])
     count = np.diff(last, prepend=-1)
     return lattice.piece[path[np.repeat(2 * last - count + 1, count) - np.arange(len(path))]]
@@ -326,14 +328,14 @@ def _samples(texts: pa.Array, keys: np.ndarray, pieces: Pieces, k: int):
     for i in range(len(keys)):
         taken, rest = _top(lattice, draws, int(first[i]), int(first[i + 1]), int(keys[i]), k)
         for path, log in taken:
-            ids.append(_in_order(lattice, path))
+            ids.append(path)
             logs.append(log)
             # log(1 - exp(-exp(x))), which is x where exp(x) is small
             x = log - rest
             inclusion.append(x if x < -30 else float(np.log(-np.expm1(-np.exp(min(x, 700.0))))))
         lists.append(len(ids))
     bounds = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-    flat = pa.ListArray.from_arrays(bounds, np.concatenate(ids) if ids else np.zeros(0, np.int32))
+    flat = pa.ListArray.from_arrays(bounds, _in_order(lattice, np.concatenate(ids)) if ids else np.zeros(0, np.int32))
     return lists, flat, pa.array(logs, pa.float64()), pa.array(inclusion, pa.float64())
 
 

@@ -35,9 +35,17 @@ class Model(NamedTuple):
 
 
 def _features(found: words.Words) -> np.ndarray:
-    """Feature slots of each word: its beginnings and the whole word."""
+    """Feature slots of all words: a row for each length of beginning and one for the whole word."""
     columns = [found.prefixes[n] ^ np.uint64(n) for n in PREFIXES] + [found.hash]
-    return np.stack([(c % np.uint64(SLOTS)).astype(np.int32) for c in columns], axis=1)
+    return np.stack([(c % np.uint64(SLOTS)).astype(np.int32) for c in columns])
+
+
+def _weigh(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The sum of each word's weights, taken row by row to need little memory."""
+    total = np.zeros(features.shape[1])
+    for row in features:
+        total += weights[row]
+    return total
 
 
 def _chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,17 +114,18 @@ def learn(docs: DataFrame, training_rows: tuple[int, int] = TRAINING_ROWS) -> Mo
     found = words.split(sample["text"], words.ALNUM, PREFIXES)
     features, label = _features(found), sample["toxic"].to_numpy()
     doc = np.repeat(np.arange(len(label)), np.diff(found.first))
-    tags = _word_labels(features, doc, label)
+    tags = _word_labels(features, doc, label, found.first)
     start, length = _chains(found.first)
 
     grown = np.zeros(SLOTS)  # squared gradients so far: often-seen features take smaller steps
     bias, moves, moved = -4.0, np.zeros((2, 2)), np.full((2, 2), 1e-6)
-    flat, width = features.ravel(), features.shape[1]
     weights = np.zeros(SLOTS)
     for _ in range(STEPS):
-        toxic, (joint, at) = _marginals(weights[features].sum(axis=1) + bias, start, length, np.exp(moves), pairs=True)
+        toxic, (joint, at) = _marginals(_weigh(weights, features) + bias, start, length, np.exp(moves), pairs=True)
         error = tags - toxic
-        slope = np.bincount(flat, np.repeat(error, width), SLOTS) - 0.01 * weights
+        slope = -0.01 * weights
+        for row in features:
+            slope += np.bincount(row, error, SLOTS)
         grown += slope**2
         weights += 0.5 * slope / np.sqrt(grown + 1e-6)
         seen = np.bincount(2 * tags[at - 1] + tags[at], minlength=4)
@@ -143,19 +152,23 @@ def _first_copies(found: words.Words, tries: int = 16) -> np.ndarray:
     return keep
 
 
-def _word_labels(features: np.ndarray, doc: np.ndarray, label: np.ndarray) -> np.ndarray:
+def _word_labels(features: np.ndarray, doc: np.ndarray, label: np.ndarray, first: np.ndarray, block: int = 200) -> np.ndarray:
     """1 for each word of a toxic document with a feature that marks toxic documents.
 
     Such a feature is at least 20 times as common in them, and in so many that among all
     features none would be by chance.
     """
-    seen = np.unique(doc.astype(np.int64)[:, None] * SLOTS + features)
-    toxic = label[seen // SLOTS] == 1
-    inside, outside = (np.bincount(seen[part] % SLOTS, minlength=SLOTS) for part in (toxic, ~toxic))
+    inside, outside = np.zeros((2, SLOTS), dtype=np.int64)
+    for at in range(0, len(label), block):  # each document counts a feature once
+        part = slice(first[at], first[min(at + block, len(label))])
+        seen = np.unique(doc[part].astype(np.int64) * SLOTS + features[:, part])
+        toxic = label[seen // SLOTS] == 1
+        inside += np.bincount(seen[toxic] % SLOTS, minlength=SLOTS)
+        outside += np.bincount(seen[~toxic] % SLOTS, minlength=SLOTS)
     share = label.mean()
     marks = inside >= np.log(SLOTS) / -np.log(share)
     marks &= inside * (1 - share) >= 20 * outside * share
-    return (marks[features].any(axis=1) & (label[doc] == 1)).astype(np.int64)
+    return (marks[features].any(axis=0) & (label[doc] == 1)).astype(np.int64)
 
 
 def score(docs: DataFrame, model: Model, tagged_from: float = 0.5, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -172,7 +185,7 @@ def score(docs: DataFrame, model: Model, tagged_from: float = 0.5, carry: tuple[
         weights, bias, moves = shared.value
         for block in words.blocks(batches, "text"):
             found = words.split(block.column("text"), words.ALNUM, PREFIXES)
-            each = weights[_features(found)].sum(axis=1, dtype=np.float64) + bias
+            each = _weigh(weights, _features(found)) + bias
             toxic, _ = _marginals(each, *_chains(found.first), moves)
             most = np.zeros(block.num_rows)
             some = np.diff(found.first) > 0
