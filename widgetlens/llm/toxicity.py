@@ -26,6 +26,7 @@ SLOTS = 1 << 18  # features; words and beginnings share them by hash
 TRAINING_ROWS = (3000, 1000)  # clean and toxic documents to learn from, at most
 CHAIN = 64  # words; longer texts are tagged in chains of this length
 STEPS = 40  # of gradient descent
+BLOCK = 200_000  # words whose gradients are computed at a time
 
 
 class Model(NamedTuple):
@@ -109,29 +110,31 @@ def learn(docs: DataFrame, training_rows: tuple[int, int] = TRAINING_ROWS) -> Mo
     for row in last:
         chosen = chosen | ((F.col("toxic") == row["toxic"]) & (order <= row["last"]))
     sample = docs.where(chosen).select("text", F.col("toxic").cast("int").alias("toxic"), order.alias("order")).toArrow().sort_by("order")
-    found = words.split(sample["text"], words.ALNUM)
-    sample = sample.take(np.flatnonzero(_first_copies(found)))
+    sample = sample.take(np.flatnonzero(_first_copies(words.split(sample["text"], words.ALNUM))))
     found = words.split(sample["text"], words.ALNUM, PREFIXES)
     features, label = _features(found), sample["toxic"].to_numpy()
     doc = np.repeat(np.arange(len(label)), np.diff(found.first))
     tags = _word_labels(features, doc, label, found.first)
     start, length = _chains(found.first)
+    del found, sample, doc
 
     grown = np.zeros(SLOTS)  # squared gradients so far: often-seen features take smaller steps
     bias, moves, moved = -4.0, np.zeros((2, 2)), np.full((2, 2), 1e-6)
     weights = np.zeros(SLOTS)
+    cuts = np.unique(np.append(np.searchsorted(start, np.arange(0, len(tags), BLOCK)), len(start)))
     for _ in range(STEPS):
-        toxic, (joint, at) = _marginals(_weigh(weights, features) + bias, start, length, np.exp(moves), pairs=True)
-        error = tags - toxic
-        slope = -0.01 * weights
-        for row in features:
-            slope += np.bincount(row, error, SLOTS)
+        slope, turns = -0.01 * weights, -0.01 * moves
+        for a, b in zip(cuts, cuts[1:]):
+            part = slice(start[a], start[b - 1] + length[b - 1])
+            own, tag = features[:, part], tags[part]
+            toxic, (joint, at) = _marginals(_weigh(weights, own) + bias, start[a:b] - start[a], length[a:b], np.exp(moves), pairs=True)
+            for row in own:
+                slope += np.bincount(row, tag - toxic, SLOTS)
+            turns += (np.bincount(2 * tag[at - 1] + tag[at], minlength=4) - joint.sum(axis=1)).reshape(2, 2)
         grown += slope**2
         weights += 0.5 * slope / np.sqrt(grown + 1e-6)
-        seen = np.bincount(2 * tags[at - 1] + tags[at], minlength=4)
-        slope = (seen - joint.sum(axis=1)).reshape(2, 2) - 0.01 * moves
-        moved += slope**2
-        moves += 0.2 * slope / np.sqrt(moved)
+        moved += turns**2
+        moves += 0.2 * turns / np.sqrt(moved)
     return Model(weights.astype(np.float32), bias, np.exp(moves))
 
 
