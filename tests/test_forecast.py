@@ -8,7 +8,8 @@ import math
 from pyspark.sql import functions as F
 
 from widgetlens.plans import forecast_reports as FR
-from widgetlens.plans.defaults import AS_OF
+
+AS_OF = dt.date(2024, 5, 1)  # the day after the tables' last rollup
 
 
 def test_feature_table_runs_on_odd_rows(spark, odd):

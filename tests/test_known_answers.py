@@ -140,7 +140,8 @@ def test_redirects_follow_chains_and_keep_one_row_per_ticket(spark):
         [("http://a", "http://b"), ("http://a", "http://b"), ("http://b", "http://c"), ("http://b", "http://d"),
          ("http://z", "http://z")], "original_url string, redirected_url string")
     got = {r.ticket: r.final_url for r in resolve_redirects(tickets, redirects).collect()}
-    assert got == {1: "http://c", 2: "http://c", 3: None, 4: None}
+    # z leads to itself: nothing redirects there, so it is its own final address.
+    assert got == {1: "http://c", 2: "http://c", 3: "http://z", 4: None}
 
 
 def _grid_pdf(alpha, beta):

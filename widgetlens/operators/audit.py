@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from widgetlens.functions.exprs import base_url, fold_email, url_host
 from widgetlens.operators.common import once
+from widgetlens.session import checkpointed
 
 
 def clean_ticket_urls(tickets: DataFrame) -> DataFrame:
@@ -52,9 +53,10 @@ def previous_row(df: DataFrame, order: str, cols: list[str], partitions: int = 6
     Rows are range-partitioned on the order column and each partition takes its
     previous rows locally; the first row of a partition takes the last row of the
     nearest earlier non-empty partition from a table with one row per partition.
-    The whole table never passes through one task.
+    The whole table never passes through one task. The partitioned rows are written once:
+    range bounds come from samples, so computing them twice could deal rows differently.
     """
-    r = df.repartitionByRange(partitions, order).withColumn("__pid", F.spark_partition_id())
+    r = checkpointed(df.repartitionByRange(partitions, order).withColumn("__pid", F.spark_partition_id()))
     w = Window.partitionBy("__pid").orderBy(order)
     r = r.withColumn("__rn", F.row_number().over(w))
     for c in cols:
@@ -84,15 +86,18 @@ def flag_consecutive_tickets(tickets: DataFrame) -> DataFrame:
 def orders_by_url_prefix(shop_orders: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Shop orders whose status URL starts with a listed prefix, ignoring case.
 
-    Prefixes and URLs are equi-joined on their host, then the prefix test runs
-    on the candidate pairs only.
+    Each URL is cut to every length that a prefix has, and the cuts are equi-joined
+    with the prefixes, so no URL is compared with prefixes it does not start with.
     """
     p = prefixes.select(F.trim("prefix").alias("prefix")).where(
         F.col("prefix").isNotNull() & (F.col("prefix") != "")).distinct()
-    p = p.withColumns({"host": url_host(F.col("prefix")), "lp": F.lower("prefix")})
-    o = once(shop_orders, "order_id").where(F.col("order_status_url").isNotNull()).withColumns({
-        "host": url_host(F.col("order_status_url")), "lu": F.lower("order_status_url")})
-    return o.join(p, "host").where(F.col("lu").startswith(F.col("lp"))).select(
+    p = p.withColumn("start", F.lower("prefix")).withColumn("size", F.length("start"))
+    o = once(shop_orders.where(F.col("order_status_url").isNotNull()), "order_id").withColumn("lu", F.lower("order_status_url"))
+    # One row with the distinct lengths, of which there are no more than characters in the longest URL.
+    key, sizes = "__k", p.agg(F.collect_set("size").alias("sizes"))
+    o = o.withColumn(key, F.lit(1)).join(F.broadcast(sizes.withColumn(key, F.lit(1))), key).drop(key)
+    cuts = o.withColumn("size", F.explode(F.filter("sizes", lambda n: n <= F.length("lu")))).withColumn("start", F.left("lu", F.col("size")))
+    return cuts.join(p, ["size", "start"]).select(
         "order_id", "prefix", "email", "publisher", "order_cost", "created_at_gmt")
 
 
@@ -123,19 +128,24 @@ def audit_purchases(claims: DataFrame, shop_orders: DataFrame, days: int = 2) ->
     return out.withColumn("matched", F.col("matches") > 0)
 
 
-def resolve_redirects(urls: DataFrame, redirects: DataFrame, hops: int = 3) -> DataFrame:
-    """Original URL to the final URL it redirects to (following up to ``hops`` links), null when unknown."""
-    # One target per source (the smallest when the table disagrees), so no ticket is repeated.
-    r = (
-        redirects.select(F.trim("original_url").alias("src"), F.trim("redirected_url").alias("dst"))
-        .where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-        .groupBy("src").agg(F.min("dst").alias("dst"))
-    )
-    out = urls.withColumn("original_url", F.trim("order_url")).withColumn("final_url", F.lit(None).cast("string"))
-    out = out.withColumn("__cur", F.col("original_url"))
-    for _ in range(hops):
-        step = r.select(F.col("src").alias("__cur"), F.col("dst").alias("__next"))
-        out = out.join(step, "__cur", "left").withColumn(
-            "final_url", F.coalesce("__next", "final_url")).withColumn(
-            "__cur", F.coalesce("__next", "__cur")).drop("__next")
-    return out.drop("__cur")
+def resolve_redirects(tickets: DataFrame, redirects: DataFrame) -> DataFrame:
+    """Each ticket URL with the final URL it redirects to, over any number of hops.
+
+    The final URL is null where the ticket's address was never requested, a request on the
+    way failed, or the hops run in a circle. Each pass doubles the hops taken; only circles
+    are left once a pass brings no further address to its end.
+    """
+    hops = (redirects.where(F.col("original_url").isNotNull()).groupBy(F.trim("original_url").alias("url"))
+            .agg(F.min(F.trim("redirected_url")).alias("to")))
+    listed = hops.select(F.col("url").alias("to"), F.lit(True).alias("listed"))
+    ends = F.col("to").isNull() | (F.col("to") == F.col("url")) | F.col("listed").isNull()
+    at = checkpointed(hops.join(listed, "to", "left").select("url", "to", ends.alias("done")))
+    going = None
+    while (left := at.where(~F.col("done")).count()) not in (0, going):
+        going = left
+        further = at.select(F.col("url").alias("to"), F.col("to").alias("next"), F.col("done").alias("end"))
+        moved = at.where(~F.col("done")).join(further, "to").select("url", F.col("next").alias("to"), F.col("end").alias("done"))
+        at = checkpointed(at.where(F.col("done")).union(moved))
+    final = at.where(F.col("done")).select(F.col("url").alias("original_url"), F.col("to").alias("final_url"))
+    urls = tickets.select("ticket", F.trim("order_url").alias("original_url"))
+    return urls.join(final, "original_url", "left").select("ticket", "original_url", "final_url")

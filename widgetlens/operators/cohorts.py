@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from widgetlens.functions.exprs import fold_email, fold_name
-from widgetlens.operators.common import check_range, once
+from widgetlens.operators.common import as_date, in_range, once
 
 MONEY = "decimal(18,2)"
 
@@ -18,10 +18,9 @@ def _orders(shop_orders: DataFrame) -> DataFrame:
 
 def acquired_cohort(conversions: DataFrame, shop_orders: DataFrame, start, end) -> DataFrame:
     """Per brand, shoppers whose first order at the brand fell on the day of their first conversion to it."""
-    s, e = check_range(start, end)
     conv = (
         conversions.where((F.col("version") == "v3") & F.col("email").isNotNull()
-                          & F.to_date("order_created_at").between(F.lit(s), F.lit(e)))
+                          & in_range(F.to_date("order_created_at"), start, end))
         .groupBy(F.col("order_brand_name").alias("brand_name"), fold_email("email").alias("email"))
         .agg(F.min(F.to_date("order_created_at")).alias("first_conversion_date"))
         .withColumn("shop_key", fold_name("brand_name"))
@@ -36,11 +35,11 @@ def acquired_cohort(conversions: DataFrame, shop_orders: DataFrame, start, end)
 
 
 def cohort_ltv(shop_orders: DataFrame, cohort: DataFrame, start, label: str | None = None) -> DataFrame:
-    """Per brand and month from the start month on: cohort size, active buyers, orders and value at any shop."""
-    s = F.trunc(F.lit(check_range(start, start)[0]), "month")
+    """Per brand and month from the start month on (without a start, all): cohort size, active buyers, orders and value at any shop."""
+    since = F.lit(True) if start is None else F.col("created_at_gmt") >= F.trunc(F.lit(as_date(start)), "month").cast("timestamp_ntz")
     members = cohort.select("brand_name", "email").distinct()
     size = members.groupBy("brand_name").agg(F.count(F.lit(1)).alias("size"))
-    o = _orders(shop_orders).where(F.col("created_at_gmt") >= s.cast("timestamp_ntz")).select(
+    o = _orders(shop_orders).where(since).select(
         F.col("email_key").alias("email"), "order_id", "order_cost", F.date_format("created_at_gmt", "yyyy-MM").alias("month"))
     per = (
         members.join(o, "email")
@@ -62,10 +61,9 @@ def control_cohort(shop_orders: DataFrame, conversions: DataFrame, sizes: DataFr
     repartitioning. The largest cohort size bounds every brand's sample, which
     lets Spark cut each brand's candidates per task before the shuffle.
     """
-    s, e = check_range(start, end)
     converted = conversions.where(F.col("email").isNotNull()).select(fold_email("email").alias("email")).distinct()
     buyers = (
-        _orders(shop_orders).where(F.col("day").between(F.lit(s), F.lit(e)))
+        _orders(shop_orders).where(in_range(F.col("day"), start, end))
         .select("shop_key", F.col("email_key").alias("email")).distinct()
         .join(converted, "email", "left_anti")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from widgetlens.functions.exprs import CROSS_SELL
+from widgetlens.session import checkpointed
 
 
 def as_date(value) -> dt.date:
@@ -26,6 +27,16 @@ def check_range(start, end) -> tuple[dt.date, dt.date]:
     return s, e
 
 
+def in_range(day: Column, start=None, end=None) -> Column:
+    """Whether a date lies in an inclusive range; an end that is left out does not bound it."""
+    if start is not None and end is not None:
+        check_range(start, end)
+    inside = F.lit(True)
+    if start is not None:
+        inside = inside & (day >= F.lit(as_date(start)))
+    return inside if end is None else inside & (day <= F.lit(as_date(end)))
+
+
 def month_bounds(month: str) -> tuple[dt.datetime, dt.datetime]:
     """'2024-01' -> (2024-01-01 00:00, 2024-02-01 00:00)."""
     y, m = (int(p) for p in month.split("-"))
@@ -41,7 +52,8 @@ def once(df: DataFrame, key: str | list[str]) -> DataFrame:
 
 def cross_sell_spend(spend: DataFrame) -> DataFrame:
     """Billed cross-sell conversions, repeated rows once."""
-    return once(spend, "order_id").where(F.col("conversion_type") == CROSS_SELL)
+    # Copies are equal in all columns, so filtering first gives the same rows and reaches the scan.
+    return once(spend.where(F.col("conversion_type") == CROSS_SELL), "order_id")
 
 
 def day_of(c: str) -> Column:
@@ -72,10 +84,11 @@ def ordered_row_number(df: DataFrame, order: list[Column], name: str = "rank", p
 
     Rows are range-partitioned on the order and numbered inside their partition;
     each partition is then shifted by the row counts of the partitions before it,
-    a table of one row per partition.
+    a table of one row per partition. The partitioned rows are written once: range
+    bounds come from samples, so computing them twice could deal rows differently.
     """
     parts = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    r = df.repartitionByRange(int(parts), *order).withColumn("__pid", F.spark_partition_id())
+    r = checkpointed(df.repartitionByRange(int(parts), *order).withColumn("__pid", F.spark_partition_id()))
     r = r.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
     sizes = r.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select("__pid", F.coalesce(

@@ -32,6 +32,7 @@ from widgetlens.operators.common import (
     as_date,
     cross_sell_spend,
     day_of,
+    in_range,
     once,
     rolling_mean,
     top_k_per_group,
@@ -153,7 +154,8 @@ def metric_correlation_matrix(daily: DataFrame, metrics: list[str]) -> DataFrame
 def daily_funnel_from_rollup(merchant_daily: DataFrame, spend: DataFrame) -> DataFrame:
     """Daily loads from the merchant rollup against daily cross-sell orders and spend.
 
-    Days from either side appear; a missing side stays null.
+    Days from either side appear; a missing side stays null. A ratio is null where either
+    side of it is missing or zero.
     """
     loads = (
         once(merchant_daily, ["date", "merchant"])
@@ -166,8 +168,9 @@ def daily_funnel_from_rollup(merchant_daily: DataFrame, spend: DataFrame) -> Dat
         .agg(F.countDistinct("order_id").alias("orders"),
              F.sum("billable_amount").cast(MONEY).alias("spend"))
     )
+    some = lambda c, of: F.when(F.col(of) != 0, F.col(c)).alias(c)
     return unit_economics(loads.join(facts, "day", "full")).select(
-        "day", "loads", "orders", "spend", "cvr", "cpa", "rpl")
+        "day", "loads", "orders", "spend", some("cvr", "orders"), some("cpa", "spend"), some("rpl", "spend"))
 
 
 def converting_events(events: DataFrame, spend: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -235,11 +238,10 @@ def slot_performance(events: DataFrame, spend: DataFrame, first_session_only: bo
 
 def email_channel_rpl(events: DataFrame, spend: DataFrame, start, end) -> DataFrame:
     """Cross-sell revenue from sessions that received a product email, per such session."""
-    s, e = as_date(start), as_date(end)
     day = day_of("event_created_at")
     email = (
         events.where(F.col("event_name").startswith("server_email") & F.col("session_id").isNotNull()
-                     & day.between(F.lit(s), F.lit(e)))
+                     & in_range(day, start, end))
         .select("publisher_name", "session_id").distinct()
     )
     session_events = (
@@ -268,15 +270,14 @@ def email_channel_rpl(events: DataFrame, spend: DataFrame, start, end) -> DataFr
 
 def widget_revenue_per_display(events: DataFrame, spend: DataFrame, widget: str, start, end) -> DataFrame:
     """For one widget type: cross-sell conversion rows, spend, and spend per distinct display."""
-    s, e = as_date(start), as_date(end)
-    in_range = day_of("event_created_at").between(F.lit(s), F.lit(e))
+    within = in_range(day_of("event_created_at"), start, end)
     displays = (
         events.where((F.col("event_name") == BRAND_DISPLAY) & (F.col("widget_type") == widget)
-                     & is_cross_sell_event() & in_range)
+                     & is_cross_sell_event() & within)
         .groupBy("publisher_name").agg(F.countDistinct("event_id").alias("displays"))
     )
     conv = (
-        spend.where((F.col("conversion_type") == CROSS_SELL) & (F.col("widget_type") == widget) & in_range)
+        spend.where((F.col("conversion_type") == CROSS_SELL) & (F.col("widget_type") == widget) & within)
         .groupBy(F.col("event_brand_name").alias("publisher_name"))
         .agg(F.count(F.lit(1)).alias("conversion_rows"), F.sum("billable_amount").cast(MONEY).alias("spend"))
     )
@@ -301,8 +302,7 @@ def merchant_value(merchant_daily: DataFrame, spend: DataFrame, brands: DataFram
     lo, hi = F.date_sub(F.lit(end), days), F.lit(end)
     names = brands.select("brand_id", F.col("name").alias("merchant"), fold_name("name").alias("mkey"))
     daily = (
-        once(merchant_daily, ["date", "merchant"])
-        .where((F.col("date") >= lo) & (F.col("date") < hi))
+        once(merchant_daily.where((F.col("date") >= lo) & (F.col("date") < hi)), ["date", "merchant"])
         .withColumn("mkey", fold_name("merchant"))
         .join(names.select("mkey", "merchant").withColumnRenamed("merchant", "brand"), "mkey")
         .select(F.col("brand").alias("merchant"), F.col("date").alias("day"), "widget_loads",
@@ -311,8 +311,8 @@ def merchant_value(merchant_daily: DataFrame, spend: DataFrame, brands: DataFram
                 "gmv", "order_count")
     )
     present = daily.select("merchant", "day").distinct()
-    s = once(spend, "order_id").withColumn("day", day_of("order_created_at")).where(
-        (F.col("day") >= lo) & (F.col("day") < hi))
+    day = day_of("order_created_at")
+    s = once(spend.where((day >= lo) & (day < hi)), "order_id").withColumn("day", day)
     adv = (
         s.groupBy(F.col("order_brand_name").alias("merchant"), "day")
         .agg(F.sum("billable_amount").alias("advertiser_spend"),
@@ -362,17 +362,14 @@ def merchant_value(merchant_daily: DataFrame, spend: DataFrame, brands: DataFram
 def publisher_advertiser_mix(merchant_daily: DataFrame, spend: DataFrame, brands: DataFrame, start, end,
                              min_loads: int = 100) -> DataFrame:
     """Per segmented publisher: advertisers and their spend as parallel lists, with totals."""
-    s, e = as_date(start), as_date(end)
     pubs = brands.where(F.col("is_publisher") & json_value("segmentation").isNotNull()).select(
         F.col("name").alias("publisher"), json_value("segmentation").alias("segment"))
     loads = (
-        once(merchant_daily, ["date", "merchant"])
-        .where(F.col("date").between(F.lit(s), F.lit(e)))
+        once(merchant_daily.where(in_range(F.col("date"), start, end)), ["date", "merchant"])
         .groupBy(F.col("merchant").alias("publisher")).agg(F.sum("widget_loads").alias("loads"))
     )
     per_adv = (
-        once(spend, "order_id")
-        .where((F.col("billable_amount") > 0) & day_of("event_created_at").between(F.lit(s), F.lit(e)))
+        once(spend.where((F.col("billable_amount") > 0) & in_range(day_of("event_created_at"), start, end)), "order_id")
         .groupBy(F.col("event_brand_name").alias("publisher"), F.col("order_brand_name").alias("advertiser"))
         .agg(F.sum("billable_amount").cast(MONEY).alias("spend"), F.countDistinct("order_id").alias("orders"))
     )
@@ -391,7 +388,7 @@ def publisher_advertiser_mix(merchant_daily: DataFrame, spend: DataFrame, brands
         "publisher", "segment", "loads",
         F.col("ranked.a").alias("advertisers"), F.col("ranked.s").alias("spends"),
         "total_spend", "total_orders",
-        F.concat(F.format_number(pct, 2), F.lit("%")).alias("cvr"),
+        F.format_string("%.2f%%", pct).alias("cvr"),
         rratio("total_spend", "loads", 3).alias("rpl"),
     )
 
@@ -403,10 +400,8 @@ def late_device_orders(candidates: DataFrame, method: str = "device_identifier_h
 
 
 def top_advertisers(spend: DataFrame, candidates: DataFrame, start, end, k: int = 25, hours: int = 6) -> DataFrame:
-    s, e = as_date(start), as_date(end)
     kept = (
-        cross_sell_spend(spend)
-        .where(day_of("order_created_at").between(F.lit(s), F.lit(e)))
+        cross_sell_spend(spend.where(in_range(day_of("order_created_at"), start, end)))
         .join(late_device_orders(candidates, hours=hours), "order_id", "left_anti")
     )
     per = kept.groupBy("order_brand_name").agg(
@@ -555,8 +550,8 @@ def geo_counts(conversions: DataFrame, zips: DataFrame) -> DataFrame:
     """Conversions per shipping point and publisher; codes without coordinates drop out."""
     conv = once(conversions.where(F.col("version") == "v3"), "order_id").where(F.col("shipping_zip").isNotNull())
     return (
-        conv.join(zips.select(F.col("zip").alias("shipping_zip"), "lat", "lng"), "shipping_zip")
-        .groupBy("lat", "lng", "publisher_name").agg(F.countDistinct("order_id").alias("conversions"))
+        conv.join(zips.dropna().select(F.col("zip").alias("shipping_zip"), "latitude", "longitude"), "shipping_zip")
+        .groupBy("latitude", "longitude", "publisher_name").agg(F.countDistinct("order_id").alias("conversions"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from widgetlens.functions.exprs import ratio
-from widgetlens.operators.common import as_date, check_range, once, top_k_per_group
+from widgetlens.operators.common import as_date, in_range, once, top_k_per_group
 
 
 def change_band(df: DataFrame, keys: list[str], order: str, value: str = "value", dp: int = 4) -> DataFrame:
@@ -75,8 +75,7 @@ def merchant_change_bands(merchant_daily: DataFrame, as_of, days: int = 30,
 
 def top_n_plus_other(merchant_daily: DataFrame, metric: str, start, end, n: int = 5) -> DataFrame:
     """Daily series of the n largest merchants by the metric's total, the rest folded into Other."""
-    s, e = check_range(start, end)
-    d = once(merchant_daily, ["date", "merchant"]).where(F.col("date").between(F.lit(s), F.lit(e)))
+    d = once(merchant_daily.where(in_range(F.col("date"), start, end)), ["date", "merchant"])
     totals = d.groupBy("merchant").agg(F.sum(metric).alias("total"))
     top = (
         top_k_per_group(totals, [], [F.col("total").desc_nulls_last(), F.col("merchant")], n, "r")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from widgetlens.operators import attribution
-from widgetlens.plans.defaults import AS_OF, VERSION_CUTOFF
+from widgetlens.plans.defaults import VERSION_CUTOFF, dated
 from widgetlens.sources.tables import read_table
 
 
@@ -50,7 +50,8 @@ WHERE order_id NOT IN (
 """
 
 
-def conversion_version_comparison(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+@dated
+def conversion_version_comparison(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return attribution.conversion_version_comparison(read_table(spark, folder, "conversions"),
                                                      read_table(spark, folder, "ad_spend"), as_of)
 
@@ -91,7 +92,8 @@ WHERE COALESCE(a.day, b.day) <= (SELECT MAX(CAST(order_created_at AS DATE)) FROM
 """
 
 
-def zero_day_indicator_report(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+@dated
+def zero_day_indicator_report(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return attribution.zero_day_indicator(read_table(spark, folder, "ad_events"), read_table(spark, folder, "ad_spend"),
                                           read_table(spark, folder, "conversions"), as_of)
 
@@ -123,7 +125,8 @@ FROM j
 """
 
 
-def early_signal_correlations(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+@dated
+def early_signal_correlations(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """How strongly zero-day metrics track final ones across mature days."""
     return attribution.early_signal_correlations(zero_day_indicator_report(spark, folder, as_of))
 

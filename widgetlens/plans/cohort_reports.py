@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widgetlens.operators import audit, baskets, cohorts, prepare
-from widgetlens.plans.defaults import PERIOD_END, PERIOD_START
 from widgetlens.session import work_dir
 from widgetlens.sources.sinks import write_csv
 from widgetlens.sources.tables import read_table
 
 
-def acquired_cohort(spark: SparkSession, folder: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+def acquired_cohort(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     return cohorts.acquired_cohort(read_table(spark, folder, "conversions"), read_table(spark, folder, "shop_orders"),
                                    start, end)
 
@@ -22,8 +21,7 @@ def acquired_cohort(spark: SparkSession, folder: str, start=PERIOD_START, end=PE
 ACQUIRED_COHORT_SQL = """
 WITH c AS (
   SELECT order_brand_name AS brand_name, lower(trim(email)) AS email, MIN(CAST(order_created_at AS DATE)) AS d
-  FROM conversions WHERE version = 'v3' AND email IS NOT NULL
-    AND CAST(order_created_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-04-30' GROUP BY 1, 2),
+  FROM conversions WHERE version = 'v3' AND email IS NOT NULL GROUP BY 1, 2),
 o AS (SELECT lower(trim(publisher)) AS shop, lower(trim(email)) AS email, MIN(CAST(created_at_gmt AS DATE)) AS d
       FROM shop_orders WHERE email IS NOT NULL GROUP BY 1, 2)
 SELECT c.brand_name, c.email, c.d AS first_conversion_date
@@ -31,7 +29,7 @@ FROM c JOIN o ON o.shop = lower(trim(c.brand_name)) AND o.email = c.email AND o.
 """
 
 
-def cohort_ltv(spark: SparkSession, folder: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+def cohort_ltv(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     cohort = acquired_cohort(spark, folder, start, end)
     return cohorts.cohort_ltv(read_table(spark, folder, "shop_orders"), cohort, start)
 
@@ -40,14 +38,14 @@ COHORT_LTV_SQL = """
 WITH k AS (""" + ACQUIRED_COHORT_SQL + """),
 s AS (SELECT brand_name, COUNT(*) AS size FROM k GROUP BY 1),
 o AS (SELECT DISTINCT order_id, lower(trim(email)) AS email, order_cost, strftime(created_at_gmt, '%Y-%m') AS month
-      FROM (SELECT DISTINCT * FROM shop_orders) x WHERE email IS NOT NULL AND created_at_gmt >= TIMESTAMP '2024-01-01')
+      FROM (SELECT DISTINCT * FROM shop_orders) x WHERE email IS NOT NULL)
 SELECT k.brand_name, o.month, s.size, COUNT(DISTINCT k.email) AS buyers, COUNT(DISTINCT o.order_id) AS orders,
   SUM(o.order_cost) AS value
 FROM k JOIN o ON o.email = k.email JOIN s ON s.brand_name = k.brand_name GROUP BY 1, 2, 3
 """
 
 
-def control_cohort(spark: SparkSession, folder: str, start=PERIOD_START, end=PERIOD_END, seed: int = 42) -> DataFrame:
+def control_cohort(spark: SparkSession, folder: str, start=None, end=None, seed: int = 42) -> DataFrame:
     """A seeded sample of each brand's non-converting buyers, as large as its acquired cohort."""
     conv, orders = read_table(spark, folder, "conversions"), read_table(spark, folder, "shop_orders")
     sizes = cohorts.acquired_cohort(conv, orders, start, end).groupBy("brand_name").agg(
@@ -55,7 +53,7 @@ def control_cohort(spark: SparkSession, folder: str, start=PERIOD_START, end=PER
     return cohorts.control_cohort(orders, conv, sizes, start, end, seed)
 
 
-def shopper_ltv_study(spark: SparkSession, folder: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+def shopper_ltv_study(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Month-by-month value of acquired shoppers next to an equal control sample of each brand's buyers."""
     orders = read_table(spark, folder, "shop_orders")
     acquired = cohorts.cohort_ltv(orders, acquired_cohort(spark, folder, start, end), start, "acquired")
@@ -159,7 +157,6 @@ def purchase_claim_audit(spark: SparkSession, folder: str, days: int = 2, output
     return claims
 
 
-def resolve_redirects(spark: SparkSession, folder: str, redirects: DataFrame) -> DataFrame:
-    """Each ticket URL with the final URL it redirects to, from a supplied redirect table."""
-    tickets = read_table(spark, folder, "tickets").where(F.col("order_url").isNotNull())
-    return audit.resolve_redirects(tickets, redirects).select("ticket", "original_url", "final_url")
+def resolve_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticket URL with the final URL it redirects to, null where that is unknown."""
+    return audit.resolve_redirects(read_table(spark, folder, "tickets"), read_table(spark, folder, "redirects"))

@@ -1,16 +1,26 @@
-"""Default parameters of the jobs, chosen for the network's data period.
+"""What jobs assume where a caller names no date."""
 
-Events run from 2024-01-01 to 2024-04-30 and conversions arrive up to about
-35 days later, so the default run date is the first day after the period.
-"""
+from __future__ import annotations
 
 import datetime as dt
+import functools
+
+from pyspark.sql import functions as F
+
+from widgetlens.sources.tables import read_table
 
-PERIOD_START = dt.date(2024, 1, 1)
-PERIOD_END = dt.date(2024, 4, 30)
-AS_OF = dt.date(2024, 5, 1)
 CAP_MONTH = "2024-01"
 VERSION_CUTOFF = dt.date(2024, 3, 1)
-SEASON_YEAR = 2024
-# Conversions of the period are created up to about 35 days after it.
-ORDERS_END = dt.date(2024, 6, 5)
+
+
+def dated(job):
+    """Run a job of (spark, folder, as_of, ...) for the day after the merchant rollup's newest, unless a date is given."""
+
+    @functools.wraps(job)
+    def run(spark, folder, as_of=None, *args, **kwargs):
+        if as_of is None:
+            newest = read_table(spark, folder, "merchant_daily").agg(F.max("date")).first()[0]
+            as_of = (newest or dt.date.today()) + dt.timedelta(days=1)
+        return job(spark, folder, as_of, *args, **kwargs)
+
+    return run

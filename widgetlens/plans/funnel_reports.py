@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from widgetlens.operators import funnel
-from widgetlens.plans.defaults import AS_OF, ORDERS_END, PERIOD_END, PERIOD_START
+from widgetlens.plans.defaults import dated
 from widgetlens.session import work_dir
 from widgetlens.sources.sinks import write_csv
 from widgetlens.sources.tables import read_table
@@ -43,14 +43,13 @@ def daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.daily_totals(read_table(spark, folder, "ad_events"), read_table(spark, folder, "ad_spend"))
 
 
-def normalize_to_mean(spark: SparkSession, folder: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+def normalize_to_mean(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Daily loads, orders and spend as multiples of their mean over the range."""
     from pyspark.sql import functions as F
 
-    from widgetlens.operators.common import check_range
+    from widgetlens.operators.common import in_range
 
-    s, e = check_range(start, end)
-    daily = daily_totals(spark, folder).where(F.col("day").between(F.lit(s), F.lit(e)))
+    daily = daily_totals(spark, folder).where(in_range(F.col("day"), start, end))
     return funnel.normalize_to_mean(daily, {"loads": "loads_norm", "orders": "orders_norm", "spend": "spend_norm"})
 
 
@@ -80,8 +79,8 @@ WITH l AS (SELECT date AS day, SUM(widget_loads) AS loads FROM (SELECT DISTINCT
 f AS (SELECT CAST(event_created_at AS DATE) AS day, COUNT(DISTINCT order_id) AS orders, SUM(billable_amount) AS spend
       FROM (SELECT DISTINCT * FROM ad_spend) s WHERE conversion_type = 'cross-sell' GROUP BY 1)
 SELECT COALESCE(l.day, f.day) AS day, l.loads, f.orders, f.spend,
-       ROUND(f.orders / NULLIF(l.loads, 0), 4) AS cvr, ROUND(f.spend / NULLIF(f.orders, 0), 2) AS cpa,
-       ROUND(f.spend / NULLIF(l.loads, 0), 3) AS rpl
+       ROUND(NULLIF(f.orders, 0) / NULLIF(l.loads, 0), 4) AS cvr, ROUND(NULLIF(f.spend, 0) / NULLIF(f.orders, 0), 2) AS cpa,
+       ROUND(NULLIF(f.spend, 0) / NULLIF(l.loads, 0), 3) AS rpl
 FROM l FULL OUTER JOIN f ON l.day = f.day
 """
 
@@ -127,7 +126,7 @@ FROM fine WHERE pos >= 0 GROUP BY 1, 2, 3, 4
 """
 
 
-def email_channel_rpl(spark: SparkSession, folder: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+def email_channel_rpl(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     return funnel.email_channel_rpl(read_table(spark, folder, "ad_events"), read_table(spark, folder, "ad_spend"),
                                     start, end)
 
@@ -135,8 +134,7 @@ def email_channel_rpl(spark: SparkSession, folder: str, start=PERIOD_START, end=
 EMAIL_CHANNEL_RPL_SQL = """
 WITH email AS (
   SELECT DISTINCT publisher_name, session_id FROM ad_events
-  WHERE event_name LIKE 'server_email%' AND session_id IS NOT NULL
-    AND CAST(event_created_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-04-30'),
+  WHERE event_name LIKE 'server_email%' AND session_id IS NOT NULL),
 se AS (SELECT DISTINCT session_id, event_id FROM ad_events WHERE session_id IN (SELECT session_id FROM email)),
 s AS (SELECT * FROM (SELECT DISTINCT * FROM ad_spend) x WHERE conversion_type = 'cross-sell'),
 earned AS (
@@ -150,7 +148,7 @@ FROM sess LEFT JOIN earned USING (publisher_name)
 
 
 def widget_revenue_per_display(spark: SparkSession, folder: str, widget: str = "LEAD_GEN",
-                               start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+                               start=None, end=None) -> DataFrame:
     return funnel.widget_revenue_per_display(read_table(spark, folder, "ad_events"),
                                              read_table(spark, folder, "ad_spend"), widget, start, end)
 
@@ -159,12 +157,10 @@ WIDGET_REVENUE_PER_DISPLAY_SQL = """
 WITH d AS (
   SELECT publisher_name, COUNT(DISTINCT event_id) AS displays FROM ad_events
   WHERE event_name = 'widget_brand_display' AND widget_type = 'LEAD_GEN' AND brand_name IS NOT NULL
-    AND brand_name <> publisher_name
-    AND CAST(event_created_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-04-30' GROUP BY 1),
+    AND brand_name <> publisher_name GROUP BY 1),
 c AS (
   SELECT event_brand_name AS publisher_name, COUNT(*) AS conversion_rows, SUM(billable_amount) AS spend
-  FROM ad_spend WHERE conversion_type = 'cross-sell' AND widget_type = 'LEAD_GEN'
-    AND CAST(event_created_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-04-30' GROUP BY 1)
+  FROM ad_spend WHERE conversion_type = 'cross-sell' AND widget_type = 'LEAD_GEN' GROUP BY 1)
 SELECT COALESCE(d.publisher_name, c.publisher_name) AS publisher_name, COALESCE(displays, 0) AS displays,
        COALESCE(conversion_rows, 0) AS conversion_rows, COALESCE(spend, 0) AS spend,
        ROUND(COALESCE(spend, 0) / NULLIF(COALESCE(displays, 0), 0), 4) AS rpl
@@ -172,7 +168,8 @@ FROM d FULL OUTER JOIN c ON d.publisher_name = c.publisher_name
 """
 
 
-def merchant_value_report(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 30,
+@dated
+def merchant_value_report(spark: SparkSession, folder: str, as_of=None, days: int = 30,
                           output: str | None = None) -> DataFrame:
     """Per merchant value to the network over the window; also written as CSV with a header."""
     df = funnel.merchant_value(read_table(spark, folder, "merchant_daily"), read_table(spark, folder, "ad_spend"),
@@ -181,13 +178,13 @@ def merchant_value_report(spark: SparkSession, folder: str, as_of=AS_OF, days: i
     return df
 
 
-def publisher_advertiser_mix(spark: SparkSession, folder: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+def publisher_advertiser_mix(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     return funnel.publisher_advertiser_mix(read_table(spark, folder, "merchant_daily"),
                                            read_table(spark, folder, "ad_spend"), read_table(spark, folder, "brands"),
                                            start, end)
 
 
-def top_advertisers(spark: SparkSession, folder: str, start=PERIOD_START, end=ORDERS_END,
+def top_advertisers(spark: SparkSession, folder: str, start=None, end=None,
                     k: int = 25, hours: int = 6) -> DataFrame:
     """Advertisers with the most cross-sell spend after removing late device matches."""
     return funnel.top_advertisers(read_table(spark, folder, "ad_spend"),
@@ -200,7 +197,7 @@ WITH late AS (
   WHERE attribution_method = 'device_identifier_hash' AND matched_at > event_created_at + INTERVAL 6 HOUR),
 s AS (
   SELECT * FROM (SELECT DISTINCT * FROM ad_spend) x
-  WHERE conversion_type = 'cross-sell' AND CAST(order_created_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-06-05'
+  WHERE conversion_type = 'cross-sell'
     AND order_id NOT IN (SELECT order_id FROM late)),
 p AS (SELECT order_brand_name, SUM(billable_amount) AS spend, COUNT(DISTINCT order_id) AS orders FROM s GROUP BY 1)
 SELECT * FROM (
@@ -248,7 +245,8 @@ FROM s WHERE fl IS NOT NULL GROUP BY 1
 """
 
 
-def publisher_daily_displays(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+@dated
+def publisher_daily_displays(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return funnel.publisher_daily_displays(read_table(spark, folder, "merchant_daily"),
                                            read_table(spark, folder, "brands"), as_of)
 
@@ -279,6 +277,11 @@ def segment_distribution(spark: SparkSession, folder: str, column: str = "custom
                                        split_by_widget)
 
 
+def geo_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions per shipping point and publisher, for maps."""
+    return funnel.geo_counts(read_table(spark, folder, "conversions"), read_table(spark, folder, "zip_points"))
+
+
 def load_type_daily(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.load_type_daily(read_table(spark, folder, "ad_events"))
 

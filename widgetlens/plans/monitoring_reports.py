@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from widgetlens.operators import monitoring
-from widgetlens.plans.defaults import AS_OF, PERIOD_END, PERIOD_START
+from widgetlens.plans.defaults import dated
 from widgetlens.session import work_dir
 from widgetlens.sources.sinks import write_csv
 from widgetlens.sources.tables import read_table
 
 
-def daily_status_digest(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+@dated
+def daily_status_digest(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return monitoring.daily_status_digest(read_table(spark, folder, "ad_spend"),
                                           read_table(spark, folder, "shop_orders"), as_of)
 
 
-def merchant_change_bands(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 30) -> DataFrame:
+@dated
+def merchant_change_bands(spark: SparkSession, folder: str, as_of=None, days: int = 30) -> DataFrame:
     return monitoring.merchant_change_bands(read_table(spark, folder, "merchant_daily"), as_of, days)
 
 
@@ -34,12 +36,12 @@ FROM b
 
 
 def top_merchants_plus_other(spark: SparkSession, folder: str, metric: str = "gmv", n: int = 5,
-                             start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+                             start=None, end=None) -> DataFrame:
     return monitoring.top_n_plus_other(read_table(spark, folder, "merchant_daily"), metric, start, end, n)
 
 
 TOP_MERCHANTS_PLUS_OTHER_SQL = """
-WITH d AS (SELECT DISTINCT * FROM merchant_daily WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-04-30'),
+WITH d AS (SELECT DISTINCT * FROM merchant_daily),
 t AS (SELECT merchant FROM (SELECT merchant, SUM(gmv) AS total FROM d GROUP BY 1)
       ORDER BY total DESC NULLS LAST, merchant LIMIT 5)
 SELECT date, CASE WHEN merchant IN (SELECT merchant FROM t) THEN merchant ELSE 'Other' END AS merchant_group,

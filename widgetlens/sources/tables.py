@@ -74,6 +74,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("merchant", S), ("date", D), ("widget_loads", L), ("widget_displays", L),
         ("email_displays", L), ("collective_displays", L), ("gmv", MONEY), ("order_count", L),
     ),
+    "redirects": _schema(("original_url", S), ("redirected_url", S)),
+    "zip_points": _schema(("zip", S), ("latitude", T.DoubleType()), ("longitude", T.DoubleType())),
     # The performance export arrives as text; numbers are parsed by pair_export_ingest.
     "pair_performance": _schema(
         ("publisher", S), ("brand_name", S), ("display_customer_type", S), ("ml_model", S),
