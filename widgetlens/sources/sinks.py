@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 
 def run_id() -> str:
-    """A name for one run: UTC time to the second plus a random suffix."""
-    return f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    """A name for one run: UTC time to the microsecond, so that names sort by age, plus a random suffix."""
+    return f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 def run_folder(parent: str) -> str:
