@@ -181,17 +181,18 @@ def _random(key: np.ndarray, step: np.ndarray) -> np.ndarray:
 
 def _walk(lattice: Lattice, node: np.ndarray, origin: np.ndarray, key: np.ndarray, word: np.ndarray):
     """Walk every word of a block back from its end; returns edges by word, last piece first."""
-    at, live, edges, owners, step = node.copy(), np.arange(len(node)), [], [], 0
+    at, live, steps, count = node.copy(), np.arange(len(node)), [], np.zeros(len(node), dtype=np.int64)
     while len(live):
-        edge = _choose(lattice, at[live], _random(key[live], word[live] * LONGEST + step))
-        edges.append(edge)
-        owners.append(live)
+        edge = _choose(lattice, at[live], _random(key[live], word[live] * LONGEST + len(steps)))
+        steps.append((live, edge))
+        count[live] += 1
         at[live] = lattice.source[edge]
         live = live[at[live] > origin[live]]
-        step += 1
-    owner = np.concatenate(owners) if owners else np.zeros(0, np.int64)
-    order = np.argsort(owner, kind="stable")
-    return (np.concatenate(edges) if edges else owner)[order], np.searchsorted(owner[order], np.arange(len(node) + 1))
+    bounds = np.concatenate([[0], np.cumsum(count)])
+    edges = np.empty(bounds[-1], dtype=np.int64)
+    for step, (owner, edge) in enumerate(steps):
+        edges[bounds[owner] + step] = edge
+    return edges, bounds
 
 
 def _top(lattice: Lattice, draws, first_word: int, end_word: int, key: int, k: int):
