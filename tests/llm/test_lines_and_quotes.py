@@ -32,18 +32,30 @@ def test_lines_at_and_around_the_threshold(spark):
         assert found[doc].n_lines == sum(1 for line in text.split("\n") if line)
 
 
-def test_case_and_outer_space_do_not_matter_and_copies_stay_whole(spark):
+def test_case_and_outer_space_do_not_matter(spark):
     rows = [(i, f"start {i}\n" + (" \tCookie Notice " if i % 2 else "cookie notice") + f"\nend {i}", f"s{i}") for i in range(20)]
     rows += [(100 + i, "cookie notice", f"s{i}") for i in range(3)]
     rows += [(200, None, "s1"), (201, "", None), (None, "a\ncookie notice\nb", None), (200, None, "s1")]
     found = remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     texts = sorted((-1 if r.doc_id is None else r.doc_id, r.text) for r in found if r.doc_id is None or r.doc_id < 2 or r.doc_id >= 100 and r.text is not None)
-    assert texts == [(-1, "a\ncookie notice\nb"), (0, "start 0\nend 0"), (1, "start 1\nend 1"), (100, "cookie notice"),
-                     (101, "cookie notice"), (102, "cookie notice"), (201, "")]
+    assert texts == [(-1, "a\ncookie notice\nb"), (0, "start 0\nend 0"), (1, "start 1\nend 1"), (100, ""),
+                     (101, ""), (102, ""), (201, "")]
     assert sum(r.text is None for r in found) == 2 and len(found) == len(rows)
     assert remove_boilerplate(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
 
 
+def test_short_pages_lose_their_frame_and_copied_texts_keep_their_lines(spark):
+    frame = "Home\nMenu\n{}\nImprint"
+    rows = [(i, frame.format(f"own text {i}"), f"s{i}") for i in range(20)] + [(50, "Home\nMenu\nImprint", "s1")]
+    rows += [(100 + i, "a story\nthat many\nsites print", f"s{i}") for i in range(20)]
+    # Each of these pages is copied to all sites; the line they share is boilerplate, the others are not.
+    rows += [(1000 + 20 * page + i, f"story {page}\nfrom the agency", f"s{i}") for page in range(200) for i in range(20)]
+    found = {r.doc_id: (r.text, r.n_removed) for r in remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(found[i] == (f"own text {i}", 3) for i in range(20)) and found[50] == ("", 3)
+    assert all(found[100 + i] == ("a story\nthat many\nsites print", 0) for i in range(20))
+    assert all(found[1000 + 20 * page] == (f"story {page}", 1) for page in range(200))
+
+
 def test_replies_are_linked_ordered_and_lose_their_quotes(spark):
     # Messages made up for this test.
     rows = [

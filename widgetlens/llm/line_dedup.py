@@ -30,17 +30,21 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str =
     doc_id, text (the lines that remain), n_lines (not blank, before), n_removed and the
     columns named in ``carry``.
 
-    Boilerplate frames other text. A document with nothing but such lines, or with three
-    or more that make up over a third of it, is itself a copy; it stays whole, for the
-    near-duplicate operators. Null texts stay null. Rows without a site do not count
+    Texts with equal lines count as one page, on one of their sites, so that a text copied to many
+    sites does not make its own lines boilerplate. A document with nothing but boilerplate
+    is left without lines. Null texts stay null. Rows without a site do not count
     towards the spread of their lines, but lose boilerplate too.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64(site).alias("site"), F.col(site).isNotNull().alias("known"),
                        F.struct(F.lit(0).alias("none"), *carry).alias("carried"))
-    held = checkpointed(docs.select("doc_id", F.when(F.col("known"), F.col("site")).alias("site"), F.explode(F.array_distinct(F.array_compact(_keys("text")))).alias("line")))
+    held = docs.select("doc_id", F.when(F.col("known"), F.col("site")).alias("site"), F.array_compact(_keys("text")).alias("keys"))
+    held = checkpointed(held.select("doc_id", "site", F.xxhash64("keys").alias("page"), F.explode(F.array_distinct("keys")).alias("line")))
     # A line on one site only needs no sketch.
     spread = held.groupBy("line").agg(F.min("site").alias("a"), F.max("site").alias("b")).where("a != b").select("line")
-    lines = held.where("site is not null").groupBy("line", "site").agg(F.count("site").alias("n"))
+    # Which site stands for a page depends on the page, so that pages copied to the same sites spread over them.
+    mixed = F.col("site").bitwiseXOR(F.col("page"))
+    lines = held.where("site is not null").groupBy("line", "page").agg(F.min(mixed).alias("site")).select("line", mixed.alias("site"))
+    lines = lines.groupBy("line", "site").agg(F.count("site").alias("n"))
     lines = checkpointed(lines.join(spread, "line").select("line", "site"))
 
     sketches = lines.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"))
@@ -52,8 +56,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str =
     found = held.where("doc_id is not null").join(frequent, "line").groupBy("doc_id").agg(F.collect_set("line").alias("frequent"))
     marked = docs.join(found, "doc_id", "left").withColumn("keys", F.coalesce(_keys("text"), F.array()))
     marked = marked.select("doc_id", "text", "carried", "frequent", "keys", F.size(F.array_compact("keys")).alias("n_lines"),
-                           F.when(F.col("frequent").isNull(), 0).otherwise(F.size(F.filter("keys", lambda k: F.array_contains("frequent", k)))).alias("n"))
-    frames = (F.col("n") > 0) & (F.col("n") < F.col("n_lines")) & ((F.col("n") < 3) | (F.col("n") * 3 <= F.col("n_lines")))
+                           F.when(F.col("frequent").isNull(), 0).otherwise(F.size(F.filter("keys", lambda k: F.array_contains("frequent", k)))).alias("n_removed"))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.coalesce(F.array_contains("frequent", F.get("keys", i)), F.lit(False)))
-    return marked.select("doc_id", F.when(frames, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"),
-                         "n_lines", F.when(frames, F.col("n")).otherwise(0).alias("n_removed"), *[F.col("carried")[c].alias(c) for c in carry])
+    return marked.select("doc_id", F.when(F.col("n_removed") > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"),
+                         "n_lines", "n_removed", *[F.col("carried")[c].alias(c) for c in carry])
