@@ -44,6 +44,13 @@ def test_case_and_outer_space_do_not_matter(spark):
     assert remove_boilerplate(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
 
 
+def test_inner_space_does_not_matter(spark):
+    spaced = ["All rights reserved", "All  rights reserved", "All\trights \u00a0reserved\r"]
+    rows = [(i, f"own text {i}\n{spaced[i % 3]}\nmore  {i}", f"s{i}") for i in range(18)]
+    found = remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in found} == {i: f"own text {i}\nmore  {i}" for i in range(18)}
+
+
 def test_short_pages_lose_their_frame_and_copied_texts_keep_their_lines(spark):
     frame = "Home\nMenu\n{}\nImprint"
     rows = [(i, frame.format(f"own text {i}"), f"s{i}") for i in range(20)] + [(50, "Home\nMenu\nImprint", "s1")]

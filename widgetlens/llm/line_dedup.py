@@ -15,12 +15,13 @@ from widgetlens.session import checkpointed
 MIN_SITES = 15
 SKETCH_BITS = 12  # 4,096 registers: a standard error of 1.6 percent
 ERROR = 0.08  # five standard errors
+UNEVEN = "[ \t\r\f\v\u00a0]{2,}|[\t\r\f\v\u00a0]"  # white space within a line that is not a single space
 
 
 def _keys(text: str) -> Column:
-    """A hash of each line, ignoring case and outer white space; null for a blank line."""
-    trimmed = F.transform(F.split(F.lower(text), "\n"), lambda line: F.btrim(line, F.lit(" \t\r\f\v\u00a0")))
-    return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
+    """A hash of each line, ignoring case and the amount and kind of white space; null for a blank line."""
+    lines = F.split(F.regexp_replace(F.lower(text), UNEVEN, " "), "\n")
+    return F.transform(F.transform(lines, lambda line: F.trim(line)), lambda line: F.when(line != "", F.xxhash64(line)))
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source", carry: tuple[str, ...] = ()) -> DataFrame:
