@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +34,26 @@ def test_every_sample_decodes_to_its_text(spark, pieces):
     assert segmentation.sample_segmentations(docs.limit(0), pieces).count() == 0
 
 
+def test_pieces_are_drawn_anywhere_in_a_long_word(spark, pieces):
+    texts = ["information" * 15, "a" + "的是" * 400]
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, texts[0]).otherwise(texts[1]).alias("text"))
+    size = np.diff(pieces.offsets)
+    crossed = Counter()
+    for row in segmentation.sample_segmentations(docs, pieces).collect():
+        for s in row.samples:
+            assert math.isfinite(s.log_probability)
+            ends = set(np.cumsum(size[s.ids]).tolist())
+            crossed.update((row.doc_id % 2, at) for at in (40, 120) if at not in ends)
+    assert all(crossed[text, at] for text in (0, 1) for at in (40, 120))
+
+
+def test_shares_of_long_words_add_up(pieces):
+    data = np.frombuffer((" " + "unbelievable" * 300).encode(), np.uint8)
+    lattice = segmentation.build_lattice(data, np.array([0]), np.array([len(data)]), pieces)
+    sums = np.add.reduceat(lattice.share, lattice.first[1:-1])
+    assert len(sums) == len(data) and np.allclose(sums, 1)
+
+
 def test_draws_depend_on_the_row_only(spark, pieces):
     rows = [(i, f"some sentence number {i} to cut") for i in range(40)]
     one = segmentation.sample_segmentations(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), pieces)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from widgetlens.llm import words
 
-LONGEST = 40  # bytes; the lattice of a longer word is cut into parts of this length
+SHORT = 40  # bytes; beyond this far into a word, sums are rescaled at each node, so that none can vanish
 MODEL_FILE = "piece_bpe_32k.model"
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -144,9 +144,10 @@ def build_lattice(data: np.ndarray, start: np.ndarray, length: np.ndarray, piece
     ways = np.zeros(nodes)
     ways[node] = 1.0
     count = np.diff(first)
-    depth = np.repeat((np.arange(nodes) - np.repeat(node, length + 1)).astype(np.uint8), count)
+    place = np.arange(nodes) - np.repeat(node, length + 1)
+    depth = np.repeat(np.minimum(place, SHORT + 1).astype(np.uint8), count)
     by_depth = np.argsort(depth, kind="stable")
-    bounds = np.searchsorted(depth[by_depth], np.arange(1, LONGEST + 2))
+    bounds = np.searchsorted(depth[by_depth], np.arange(1, SHORT + 2))
     weight = pieces.probability[piece]
     for a, b in zip(bounds, bounds[1:]):
         edges = by_depth[a:b]
@@ -154,7 +155,12 @@ def build_lattice(data: np.ndarray, start: np.ndarray, length: np.ndarray, piece
             part = ways[source[edges]] * weight[edges]
             new = np.flatnonzero(np.concatenate([[True], np.diff(end[edges]) > 0]))
             ways[end[edges][new]] = np.add.reduceat(part, new)
-    share = np.minimum(ways[source] * weight / np.repeat(ways, count), 1.0)
+    deep = by_depth[bounds[-1] :]
+    scale = _rescaled(ways, deep, place[end[deep]], source, end, weight) if len(deep) else None
+    share = ways[source] * weight / np.repeat(ways, count)
+    if len(deep):
+        share[deep] *= np.exp(scale[source[deep]] - scale[end[deep]])
+    share = np.minimum(share, 1.0)
     has = count > 0
     total = np.cumsum((share * _ONE).astype(np.int64))
     upto = (total - np.repeat(np.concatenate([[0], total])[first[:-1]], count)) / _ONE
@@ -164,6 +170,26 @@ def build_lattice(data: np.ndarray, start: np.ndarray, length: np.ndarray, piece
     return Lattice(first, begins, source, end, piece, share, upto)
 
 
+def _rescaled(ways, edges, place, source, end, weight) -> np.ndarray:
+    """Go on with the sums along ``edges``, which end at ``place`` in their words.
+
+    Each node they reach gets 1 in ``ways``; returns the logarithm of each node's factor.
+    """
+    scale = np.zeros(len(ways))
+    order = np.argsort(place, kind="stable")
+    edges, place = edges[order], place[order]
+    cuts = np.flatnonzero(np.diff(place)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(edges)]):
+        now = edges[a:b]
+        ends, begins = end[now], source[now]
+        part = ways[begins] * np.exp(scale[begins] - scale[ends - 1]) * weight[now]
+        new = np.flatnonzero(np.concatenate([[True], np.diff(ends) > 0]))
+        reached = ends[new]
+        scale[reached] = scale[reached - 1] + np.log(np.add.reduceat(part, new))
+        ways[reached] = 1.0
+    return scale
+
+
 def _choose(lattice: Lattice, node: np.ndarray, u: np.ndarray) -> np.ndarray:
     """The incoming edge of each node whose range of shares holds u."""
     edge = lattice.first[node]
@@ -179,11 +205,14 @@ def _random(key: np.ndarray, step: np.ndarray) -> np.ndarray:
     return ((words.mix(key + (step.astype(np.uint64) + np.uint64(1)) * _STEP) >> np.uint64(11)) + 0.5) / 2**53
 
 
-def _walk(lattice: Lattice, node: np.ndarray, origin: np.ndarray, key: np.ndarray, word: np.ndarray):
-    """Walk every word of a block back from its end; returns edges by word, last piece first."""
+def _walk(lattice: Lattice, node: np.ndarray, origin: np.ndarray, key: np.ndarray, place: np.ndarray):
+    """Walk every word of a block back from its end; returns edges by word, last piece first.
+
+    ``place`` is where a word begins in its text: a word has no more steps than bytes, so no two steps of a text draw alike.
+    """
     at, live, steps, count = node.copy(), np.arange(len(node)), [], np.zeros(len(node), dtype=np.int64)
     while len(live):
-        edge = _choose(lattice, at[live], _random(key[live], word[live] * LONGEST + len(steps)))
+        edge = _choose(lattice, at[live], _random(key[live], place[live] + len(steps)))
         steps.append((live, edge))
         count[live] += 1
         at[live] = lattice.source[edge]
@@ -290,10 +319,6 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     starts[1:] &= data[:-1] != 32
     starts[offsets[:-1]] = True
     start = np.flatnonzero(starts)
-    length = np.diff(np.append(start, len(data)))
-    parts = -(-length // LONGEST)
-    step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    start = np.repeat(start, parts) + step * LONGEST
     return start, np.searchsorted(start, offsets)
 
 
@@ -322,9 +347,9 @@ def _samples(texts: pa.Array, keys: np.ndarray, pieces: Pieces, k: int):
     begin = np.cumsum(length[unit] + 1) - (length[unit] + 1)
     origin, end = begin[origin_of], (begin + length[unit])[origin_of]
     counts = np.diff(first)
-    word = np.arange(len(start)) - np.repeat(first[:-1], counts)
+    place = start - np.repeat(offsets[:-1], counts)
     key = np.repeat(keys, counts)
-    draws = [_walk(lattice, end, origin, words.mix(key + np.uint64(r)), word) for r in range(k)]
+    draws = [_walk(lattice, end, origin, words.mix(key + np.uint64(r)), place) for r in range(k)]
     lists, ids, logs, inclusion = [0], [], [], []
     for i in range(len(keys)):
         taken, rest = _top(lattice, draws, int(first[i]), int(first[i + 1]), int(keys[i]), k)
