@@ -89,6 +89,21 @@ def test_replies_are_linked_ordered_and_lose_their_quotes(spark):
     assert [(r.topic, r.message_id) for r in found] == [("t", 1), ("t", 2), ("t", 3), ("t", 4), ("t", 5), ("t", 6), ("u", 1)]
 
 
+def test_quotes_of_a_part_are_linked(spark):
+    # Messages made up for this test.
+    rows = [
+        (1, "Hello,\nthe pump leaks.\n\nIt is the old model,\nbought in May.\n\nBye"),
+        (2, "Hello,\nmine is loud.\nWhat can I do?\nBye"),
+        (3, "> It is the old model, bought\n> in May.\nThen it has a warranty."),
+        (4, "> Hello,\n> mine is loud.\nOil it."),
+        (5, "> What can I do?\nWait.\n> Nobody wrote this.\nNo."),
+        (6, ">> mine is loud.\n> Oil it.\nThat helped."),
+    ]
+    found = conversations(spark.createDataFrame([("t", i, i, "r", text) for i, text in rows], "topic string, message_id long, sent long, role string, text string"))
+    assert {r.message_id: (r.parent_id, r.n_quoted, r.n_linked) for r in found.collect()} == {
+        1: (None, 0, 0), 2: (None, 0, 0), 3: (1, 1, 1), 4: (2, 1, 1), 5: (2, 2, 1), 6: (4, 2, 2)}
+
+
 def test_a_long_chain_of_replies(spark):
     rows = [("t", i, i, "r", (f"> message {i - 1}\n" if i else "") + f"message {i}") for i in range(70)]
     found = conversations(spark.createDataFrame(rows, "topic string, message_id long, sent long, role string, text string"))

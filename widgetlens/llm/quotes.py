@@ -21,6 +21,19 @@ def _normal(text: Column) -> Column:
     return F.trim(F.lower(F.regexp_replace(text, r"\s+", " ")))
 
 
+def _pieces(passage: str) -> Column:
+    """What a passage is recognised by: all of it, and its paragraphs, lines and pairs of lines.
+
+    Pairs tell messages apart that share single lines such as greetings.
+    """
+    some = lambda texts: F.filter(F.transform(texts, _normal), lambda text: text != "")
+    lines = some(F.split(passage, "\n"))
+    pairs = F.zip_with(lines, F.slice(lines, 2, F.size(lines)), lambda a, b: F.concat_ws(" ", a, b))
+    parts = F.array_distinct(F.concat(some(F.split(passage, r"\n\s*\n")), lines, pairs))
+    piece = lambda whole: lambda text: F.struct(F.lit(whole).alias("whole"), F.sha2(text, 256).alias("hash"), F.length(text).alias("length"))
+    return F.concat(F.transform(some(F.array(passage)), piece(True)), F.transform(parts, piece(False)))
+
+
 def passages(messages: DataFrame) -> DataFrame:
     """Runs of lines of equal quote level: topic, message_id, sent, run, level and passage."""
     lines = messages.select("topic", "message_id", "sent", F.posexplode(F.split("text", "\n")).alias("at", "line"))
@@ -46,7 +59,9 @@ def conversations(messages: DataFrame) -> DataFrame:
     * role, and text: what the message itself adds
 
     A passage belongs to the earliest message of its topic that wrote it, alone or
-    between quotes. A reply answers the latest message that it quotes at the first level.
+    between quotes. If none did, it is part of a message: each of its paragraphs, lines and
+    pairs of lines counts for the earliest message that wrote it, and the message with most
+    matching text is taken. A reply answers the latest message that it quotes at the first level.
     Rows that repeat a message_id within a topic count once, the smallest by sent, role
     and text. Rows without topic or message_id are left out; a null text is empty.
     """
@@ -58,15 +73,20 @@ def conversations(messages: DataFrame) -> DataFrame:
         F.transform(F.array_sort(F.collect_list(F.struct("run", "passage"))), lambda x: x["passage"]).alias("own"))
     own = own.withColumn("text", F.trim(F.array_join("own", "\n")))
 
-    wrote = own.select("topic", "message_id", "sent", _normal(F.col("text")).alias("normal")).union(
-        parts.where("level = 0").select("topic", "message_id", "sent", "normal")).where("normal != ''")
-    sources = wrote.groupBy("topic", F.sha2("normal", 256).alias("hash")).agg(F.min(F.struct("sent", "message_id")).alias("source"))
+    wrote = own.select("topic", "message_id", "sent", F.col("text").alias("passage")).union(
+        parts.where("level = 0").select("topic", "message_id", "sent", "passage"))
+    sources = (wrote.select("topic", "message_id", "sent", F.explode(_pieces("passage")).alias("piece")).select("*", "piece.*")
+               .groupBy("topic", "whole", "hash").agg(F.min(F.struct("sent", "message_id")).alias("source")))
     quoted = parts.where("level > 0 and normal != ''").select(
-        "topic", "message_id", "sent", "level", F.sha2("normal", 256).alias("hash"))
-    earlier = F.col("source") < F.struct("sent", "message_id")
-    linked = quoted.join(sources, ["topic", "hash"], "left").groupBy("topic", "message_id").agg(
-        F.count("hash").alias("n_quoted"), F.count(F.when(earlier, 1)).alias("n_linked"),
-        F.max(F.when(earlier & (F.col("level") == 1), F.col("source")))["message_id"].alias("parent_id"))
+        "topic", "message_id", "sent", "run", "level", F.explode(_pieces("passage")).alias("piece")).select("*", "piece.*")
+    earlier = F.when(F.col("source") < F.struct("sent", "message_id"), F.col("source"))
+    passage = ["topic", "message_id", "run", "level"]
+    matched = (quoted.join(sources, ["topic", "whole", "hash"], "left").withColumn("source", earlier)
+               .groupBy(*passage, "source").agg(F.max("whole").alias("whole"), F.sum("length").alias("length")))
+    best = F.max(F.when(F.col("source").isNotNull(), F.struct("whole", "length", "source")))["source"]
+    linked = matched.groupBy(*passage).agg(best.alias("source")).groupBy("topic", "message_id").agg(
+        F.count("run").alias("n_quoted"), F.count("source").alias("n_linked"),
+        F.max(F.when(F.col("level") == 1, F.col("source")))["message_id"].alias("parent_id"))
 
     replies = checkpointed(messages.select("topic", "message_id", "sent", "role").join(linked, ["topic", "message_id"], "left"))
     placed = _roots(replies)
