@@ -27,9 +27,9 @@ LIST_SIZE = 2_000  # vectors for each coarse centroid; their number is limited t
 SUBSPACES, CODEWORDS = 8, 64
 BLOCK = 1_000  # vectors that a task compares with as many others at a time
 
-# Lists are probed whose border is at most this part of the near-duplicate radius away. The
-# difference of two vectors would have to point within 60 degrees across the border to be missed.
-PROBE = 0.5
+# Lists are probed whose border is at most this part of the near-duplicate radius away. A near
+# duplicate in another list lies beyond the border, so with the whole radius none is missed.
+PROBE = 1.0
 
 
 class Quantiser(NamedTuple):
