@@ -58,6 +58,14 @@ def test_toxicity_of_texts_not_learned_from(spark):
             assert any(text[s.start : s.end] in TOXIC for s in found[i].spans)
 
 
+def test_training_rows_are_chosen_within_partitions_first(spark):
+    rows = spark.range(1000).selectExpr("cast(id % 4 = 0 as int) toxic", "(id * 37) % 1000 order")
+    chosen = toxicity._smallest(rows, (30, 10))
+    every = sorted((r.toxic, r.order) for r in rows.collect())
+    assert sorted((r.toxic, r.order) for r in chosen.collect()) == [r for r in every if r[0] == 0][:30] + [r for r in every if r[0] == 1][:10]
+    assert chosen._jdf.queryExecution().executedPlan().toString().count("TakeOrderedAndProject") >= 2
+
+
 def test_toxicity_of_odd_rows(spark):
     model = toxicity.learn(spark.createDataFrame(_labelled(1, 600), "doc_id long, text string, toxic int"))
     long = "kalomi " * 20_000 + "VURGOST"

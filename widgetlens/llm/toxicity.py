@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widgetlens.llm import words
@@ -100,9 +100,7 @@ def learn(docs: DataFrame, training_rows: tuple[int, int] = TRAINING_ROWS) -> Mo
     """
     docs = docs.where("toxic in (0, 1) and text is not null and doc_id is not null")
     order = F.xxhash64("doc_id")
-    number = F.row_number().over(Window.partitionBy("toxic").orderBy("order"))
-    last = (docs.select("toxic", order.alias("order")).withColumn("n", number).where(F.col("n") <= F.when(F.col("toxic") == 0, training_rows[0]).otherwise(training_rows[1]))
-            .groupBy("toxic").agg(F.max("order").alias("last")).collect())
+    last = _smallest(docs.select("toxic", order.alias("order")), training_rows).groupBy("toxic").agg(F.max("order").alias("last")).collect()
     weights = np.zeros(SLOTS, dtype=np.float32)
     if len(last) < 2:
         return Model(weights, -12.0, np.ones((2, 2)))
@@ -138,6 +136,12 @@ def learn(docs: DataFrame, training_rows: tuple[int, int] = TRAINING_ROWS) -> Mo
     return Model(weights.astype(np.float32), bias, np.exp(moves))
 
 
+def _smallest(rows: DataFrame, counts: tuple[int, int]) -> DataFrame:
+    """The rows of each label with the smallest order; each partition passes on no more than are wanted."""
+    clean, toxic = (rows.where(F.col("toxic") == label).orderBy("order").limit(n) for label, n in enumerate(counts))
+    return clean.union(toxic)
+
+
 def _first_copies(found: words.Words, tries: int = 16) -> np.ndarray:
     """Marks texts unlike all before them; copies would make each of their words look typical.
 
