@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 from widgetlens.llm.secrets import find_secrets, random_spans, secret_spans
@@ -46,6 +47,15 @@ def test_allow_list():
     assert random_spans("zX9qLw3Rt7Yp1Ks5Vb8N") == [(0, 20)]
 
 
+def test_strings_that_are_almost_allowed_take_no_longer():
+    address = "-".join(["plain", "words", "only", "here"] * 50)
+    for text in ("a" + "-" * 10_000 + "1", address + "-2024", "A" + "-B" * 5_000 + "1", "1" + "-2" * 5_000 + "a"):
+        begun = time.perf_counter()
+        secret_spans(text)
+        assert time.perf_counter() - begun < 1
+    assert secret_spans(address) == []
+
+
 def test_every_row_has_a_result(spark):
     long = "plain words " * 50_000 + "passwd: correcthorse"
     rows = [(1, None, "x"), (2, "", "x"), (3, "é token=abcdef", "x"), (3, "é token=abcdef", "x"), (4, long, "x"), (None, "secret=abcdef", "x")]

@@ -26,9 +26,10 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Character classes and the bits a character from which a window of them looks random.
 CLASSES = ((re.compile(r"[0-9a-fA-F]{20,}"), 3.0), (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.8))
 # Strings that look random but are public: identifiers, documentation keys, counting and alphabet runs, plain words.
+# Repeats give nothing back ("++"), so that a string that almost fits takes no longer than one that does.
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|.*EXAMPLE.*|.*(0123456789|abcdefghij|ABCDEFGHIJ).*"
-    r"|[A-Z]?[a-z]+([-_/=+]+[A-Za-z]?[a-z]*)*|[A-Z]+([-_/=+]+[A-Z]*)*|[0-9]+([-_/=+]+[0-9]*)*", re.DOTALL)
+    r"|[A-Z]?[a-z]++([-_/=+]++[A-Za-z]?[a-z]*+)*+|[A-Z]++([-_/=+]++[A-Z]*+)*+|[0-9]++([-_/=+]++[0-9]*+)*+", re.DOTALL)
 # A text in which none of the forms can occur, nor a candidate, is not scanned further.
 ANY = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[A-Za-z0-9+/_=-]{20}"
 
