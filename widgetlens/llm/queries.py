@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widgetlens.llm import (decontamination, language, line_dedup, ngram_join, passages, secrets, segmentation, toxicity,
-                            vectors)
+from widgetlens.llm import (alignment, decontamination, language, line_dedup, ngram_join, passages, runs, secrets, segmentation,
+                            toxicity, urls, vectors)
+
+# Sections of sites that are wanted or unwanted whatever their addresses say.
+SITE_RULES = [
+    urls.Rule("allow", "org", "/"),
+    urls.Rule("block", "example.org", "/es/"),
+    urls.Rule("block", "example.org", "/en/1"),
+    urls.Rule("allow", "com", "/fr/"),
+    urls.Rule("block", "com", "/de/"),
+]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +88,34 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two different random segmentations of every document into SentencePiece pieces."""
     return segmentation.sample_segmentations(table(spark, folder, "documents"), segmentation.load_pieces(), k=2)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page, by the site rules and by the terms in its address."""
+    return urls.judge_urls(table(spark, folder, "pages"), SITE_RULES)
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each text: their number, the one with most periods, and digests.
+
+    The digests tell whether two versions of a corpus have the same runs, and the same texts
+    once repeats are taken out. Of runs with equally many periods the first counts, then the
+    one with the shortest period. A text without runs has nulls for it.
+    """
+    def before(a: Column, b: Column) -> Column:
+        left, right = a["length"] * b["period"], b["length"] * a["period"]
+        return (F.when(left != right, F.when(left > right, -1).otherwise(1))
+                .when(a["start"] != b["start"], F.when(a["start"] < b["start"], -1).otherwise(1))
+                .otherwise(F.signum(a["period"] - b["period"]).cast("int")))
+
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = runs.repeated_words(docs).withColumn("top", F.get(F.array_sort("runs", before), F.lit(0)))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each other in every document, and how usual their links are."""
+    return alignment.link_strengths(table(spark, folder, "documents"), alignment.load_files())
