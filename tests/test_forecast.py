@@ -4,10 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
+import random
+from collections import Counter
+from decimal import Decimal
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from widgetlens.functions.exprs import LOAD_TYPES
+from widgetlens.operators import forecast, model_search
 from widgetlens.plans import forecast_reports as FR
+from widgetlens.sources.stored import read_partitions
+from widgetlens.sources.tables import SCHEMAS
 
 AS_OF = dt.date(2024, 5, 1)  # the day after the tables' last rollup
 
@@ -29,7 +38,14 @@ def test_forecast_publishes_each_immature_day_once_per_model(spark, sf001, scrat
     # a rerun for the same date supersedes the first run for readers
     again = FR.leading_indicator_forecast(spark, sf001, output=scratch)
     assert again.count() == len(got)
-    assert FR.current_snapshots(spark, scratch).where(F.col("model_date") == F.lit(AS_OF)).count() == len(got)
+    assert FR.current_predictions(spark, scratch).where(F.col("model_date") == F.lit(AS_OF)).count() == len(got)
+    # a run for an earlier date has its own predictions, but does not replace newer ones for readers of the published table
+    earlier = AS_OF - dt.timedelta(days=3)
+    FR.leading_indicator_forecast(spark, sf001, earlier, output=scratch)
+    published = read_partitions(spark, os.path.join(scratch, "published")).collect()
+    newest = {r.event_date: AS_OF if r.event_date >= first_immature else earlier for r in published}
+    assert {r.event_date: r.model_date for r in published} == newest
+    assert len(published) == 3 * len(newest) == 3 * len({(r.event_date) for r in got}) + 9
 
 
 def test_backtest_shares_are_fractions(spark, sf001):
@@ -43,3 +59,126 @@ def test_backtest_shares_are_fractions(spark, sf001):
     for r in rows:
         per_model[r.model] = per_model.get(r.model, 0) + r.n_days
     assert len(set(per_model.values())) == 1
+
+
+WIDGETS = {"classic": ("FEED", "ranker"), "waterfall": ("FEED", "waterfall_v1"), "nurture": ("LEAD_GEN", "ranker"),
+           "contextual": ("FEED", "contextual"), "other": (None, None)}
+
+
+def _tables(spark, folder, days, late=None, multiple=3):
+    """Made-up events and spend of some days; each order of the day itself is followed by later ones of its event."""
+    rng, events, spend = random.Random(8), [], []
+    for i in range(days):
+        at = dt.datetime(2025, 1, 1, 12) + dt.timedelta(days=i)
+        for j in range(rng.randrange(4, 12)):
+            # Contextual loads earn nothing before the last days.
+            widget, model = WIDGETS[rng.choice(LOAD_TYPES if i > days - 8 else [t for t in LOAD_TYPES if t != "contextual"])]
+            names = ["widget_display"] + ["widget_brand_display"] * rng.randrange(3) + ["widget_brand_click"]
+            for k, name in enumerate(names):
+                events.append({"event_id": f"{i}-{j}-{k}", "event_name": name, "publisher_name": "Shop", "widget_type": widget,
+                               "brand_name": None if k == 0 else "Brand", "ml_model": model, "device_ts": at, "event_created_at": at})
+            amount = rng.randrange(1, 40)
+            for n in range(multiple):
+                ordered = at + dt.timedelta(days=n * 4)
+                spend.append({"order_id": f"{i}-{j}-{n}", "event_id": f"{i}-{j}-{len(names) - 1}", "conversion_type": "cross-sell",
+                              "event_brand_name": "Shop", "order_brand_name": "Brand", "is_near_monthly_max_budget": False,
+                              "billable_amount": Decimal(amount), "days_to_attribution": n * 4, "event_created_at": at,
+                              "order_created_at": ordered})
+    if late:
+        spend = [s for s in spend if s["order_created_at"].date() < late] + [
+            s | {"billable_amount": Decimal(999)} for s in spend if s["order_created_at"].date() >= late]
+    for name, rows in (("ad_events", events), ("ad_spend", spend)):
+        table = spark.createDataFrame([[r.get(f.name) for f in SCHEMAS[name]] for r in rows], SCHEMAS[name])
+        table.union(table.limit(20)).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def test_spend_to_come_follows_a_constant_multiple(spark, scratch):
+    as_of = dt.date(2025, 1, 1) + dt.timedelta(days=80)
+    seen = []
+    for folder, late in ((f"{scratch}/a", None), (f"{scratch}/b", as_of)):
+        _tables(spark, folder, 80, late)
+        seen.append(FR.spend_to_come_forecast(spark, folder, as_of).collect())
+    assert sorted(seen[0]) == sorted(seen[1])  # orders that are not known yet change nothing
+    assert len(seen[0]) == 3 * FR.MATURE_DAYS
+    same_day = {r.day: r.zero_day_spend_total for r in forecast.daily_signals(
+        *(spark.read.parquet(f"{scratch}/a/{n}.parquet") for n in ("ad_events", "ad_spend"))).collect()}
+    for r in seen[0]:
+        assert r.spend_so_far == same_day[r.event_date] * min(3, 1 + ((as_of - r.event_date).days - 1) // 4)
+        if r.model == "linear":
+            assert abs(r.predicted_spend / (3 * float(same_day[r.event_date])) - 1) < 0.01
+
+
+def _rows(spark, n, noise=0.1, seed=1):
+    rng = random.Random(seed)
+    rows = []
+    for i in range(n):
+        row = {c: rng.random() for c in [*forecast.FEATURES, forecast.ZERO_DAY]}
+        row["label"] = 5 + 4 * row["displays_classic"] + 3 * (row["clicks_other"] > 0.5) + noise * rng.gauss(0, 1)
+        rows.append(row | {"day": dt.date(2024, 1, 1) + dt.timedelta(days=i), "loads": 1})
+    return spark.createDataFrame(rows).withColumn("weight", model_search.relative_weight())
+
+
+def test_the_same_seed_gives_the_same_parts(spark):
+    rows = _rows(spark, 93)
+    parts = lambda df, *how: {r.day: (r.part, r.fold) for r in model_search.three_parts(df, *how).collect()}
+    first = parts(rows)
+    assert first == parts(rows.repartition(7, "label")) != parts(rows, "random", 43)
+    assert Counter(p for p, _ in first.values()) == {"train": 65, "validation": 9, "test": 19}
+    assert [p for p, _ in map(parts(rows, "date").get, sorted(first))] == ["train"] * 65 + ["validation"] * 9 + ["test"] * 19
+    assert {f for p, f in first.values() if p == "train"} == set(range(5)) and {f for p, f in first.values() if p != "train"} == {None}
+
+
+def test_boosting_keeps_the_best_round(spark):
+    chosen = []
+    for noise in (0.05, 4.0):
+        rows = model_search.three_parts(_rows(spark, 80, noise)).coalesce(1).persist()
+        train, validation = (rows.where(F.col("part") == p) for p in ("train", "validation"))
+        model = model_search.boost(train, validation, {"maxDepth": 2, "stepSize": 0.3}, patience=10)
+        trees = model.stages[-1]
+        assert sum(forecast.split_counts(trees)) == (trees.totalNumNodes - trees.getNumTrees) // 2  # all inner nodes
+        longer = model_search._estimator("boosted", 42, maxDepth=2, stepSize=0.3, maxIter=trees.getNumTrees + 10)
+        ready = [PipelineModel(stages=model.stages[:-1]).transform(part) for part in (train, validation)]
+        errors = longer.fit(ready[0]).evaluateEachIteration(ready[1], "absolute")
+        assert errors.index(min(errors)) + 1 == trees.getNumTrees
+        chosen.append(trees.getNumTrees)
+    assert chosen[0] != chosen[1]
+
+
+def test_search_takes_the_settings_with_the_lowest_error(spark):
+    train = model_search.three_parts(_rows(spark, 70)).where("part = 'train'").coalesce(1).persist()
+    settings = ({"maxDepth": 0, "numTrees": 5}, {"maxDepth": 4, "numTrees": 20}, {"maxDepth": 1, "numTrees": 1})
+    assert model_search.best_settings(train, "forest", settings)[0] == settings[1]
+    assert model_search.best_settings(train.limit(3), "forest", settings)[0] == settings[0]  # too few rows to search
+
+
+def test_selection_names_one_model_for_each_target(spark, scratch):
+    _tables(spark, scratch, 60)
+    found = FR.forecast_model_selection(spark, scratch, forest=({"numTrees": 5}, {"numTrees": 9}),
+                                        boosted=({"maxDepth": 1, "stepSize": 0.5},)).collect()
+    assert [(r.train_days, r.validation_days, r.test_days) for r in found] == [(32, 4, 10)] * 6
+    for target in ("rpl", "spend"):
+        rows = [r for r in found if r.target == target]
+        assert [r.model for r in rows if r.chosen] == [min(rows, key=lambda r: (r.validation_mape, r.model)).model]
+        assert {r.model: (r.settings or "").split("=")[0] for r in rows} == {"linear": "", "forest": "numTrees", "boosted": "maxDepth"}
+
+
+def test_directional_misses(spark):
+    rng = random.Random(2)
+    rows = [(dt.date(2024, 1, 1) + dt.timedelta(days=i), t, m, float(rng.randrange(3)), float(rng.randrange(3)))
+            for t in ("rpl", "spend") for m in ("a", "b") for i in range(40)]
+    sign = lambda x: (x > 0) - (x < 0)
+    change = lambda new, old: round(new / old - 1, 3) if old else None
+    expected = {(b[0], *b[1:3], change(b[3], a[3]), change(b[4], a[4])) for a, b in zip(rows, rows[1:])
+                if a[1:3] == b[1:3] and sign(b[3] - a[3]) != sign(b[4] - a[4])}
+    found = forecast.directional_misses(spark.createDataFrame(rows, "day date, target string, model string, label double, predicted double"))
+    assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_last_years_index_reaches_back_before_the_start(spark, scratch):
+    _tables(spark, scratch, 400)
+    events, spend = (spark.read.parquet(f"{scratch}/{n}.parquet") for n in ("ad_events", "ad_spend"))
+    orders = spark.createDataFrame([], SCHEMAS["shop_orders"])
+    whole = {r.day: r.rpl_last_year_index for r in forecast.feature_table(events, spend, orders, None, None).collect()}
+    part = {r.day: r.rpl_last_year_index for r in forecast.feature_table(events, spend, orders, "2026-01-01", None).collect()}
+    assert part == {day: index for day, index in whole.items() if day.year == 2026} and len(part) == 35
+    assert all(part.values())

@@ -6,9 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from widgetlens.plans.forecast_reports import current_snapshots
 from widgetlens.session import work_dir
-from widgetlens.sources.sinks import write_csv, write_report, write_snapshot
+from widgetlens.sources.sinks import write_csv, write_report
+from widgetlens.sources.stored import read_partitions, replace_partitions
 
 
 def test_each_csv_run_gets_its_own_folder(spark, scratch):
@@ -31,19 +31,23 @@ def test_report_tables_share_one_run_folder(spark, scratch):
     assert len(os.listdir(scratch)) == 2
 
 
-def test_newest_snapshot_run_supersedes_earlier_ones(spark, scratch):
-    day = "2024-04-01"
-    old = spark.createDataFrame([(1, 1.0)], "k int, v double").withColumn("model_date", F.to_date(F.lit(day)))
-    new = spark.createDataFrame([(1, 2.0), (2, 3.0)], "k int, v double").withColumn(
-        "model_date", F.to_date(F.lit(day)))
-    other = spark.createDataFrame([(9, 9.0)], "k int, v double").withColumn(
-        "model_date", F.to_date(F.lit("2024-03-01")))
-    for df in (old, other, new):
-        write_snapshot(df, os.path.join(scratch, "snapshots"), "model_date")
-    got = current_snapshots(spark, scratch)
-    assert sorted((r.k, r.v) for r in got.collect()) == [(1, 2.0), (2, 3.0), (9, 9.0)]
-    # every run is still on disk
-    assert len(os.listdir(os.path.join(scratch, "snapshots", f"model_date={day}"))) == 2
+def test_a_rerun_replaces_only_its_partitions(spark, scratch):
+    rows = lambda *values: spark.createDataFrame(values, "k int, v double, day string").withColumn("day", F.to_date("day"))
+    seen = lambda: sorted((r.k, r.v, str(r.day)) for r in read_partitions(spark, scratch).collect())
+    assert read_partitions(spark, scratch) is None
+    replace_partitions(rows((1, 1.0, "2024-04-01"), (2, 1.0, "2024-04-01"), (9, 9.0, "2024-03-01")), scratch, "day")
+    before = read_partitions(spark, scratch)
+    assert replace_partitions(rows((1, 2.0, "2024-04-01"), (3, 3.0, "2024-05-01")), scratch, "day") == ["day=2024-04-01", "day=2024-05-01"]
+    assert seen() == [(1, 2.0, "2024-04-01"), (3, 3.0, "2024-05-01"), (9, 9.0, "2024-03-01")]
+    assert before.count() == 3  # a reader that began earlier keeps its files
+    assert read_partitions(spark, scratch, {"day=2024-05-01"}).count() == 1
+    replace_partitions(rows((0, 0.0, "2024-01-01")).limit(0), scratch, "day", also=["2024-05-01"])
+    assert seen() == [(1, 2.0, "2024-04-01"), (9, 9.0, "2024-03-01")]
+    # A run that stopped before its list was complete changes nothing.
+    os.makedirs(os.path.join(scratch, "lists", "00000004"))
+    assert len(seen()) == 2
+    replace_partitions(rows((9, 8.0, "2024-03-01")), scratch, "day")
+    assert seen() == [(1, 2.0, "2024-04-01"), (9, 8.0, "2024-03-01")]
 
 
 def test_state_folders_are_keyed_by_source(spark):

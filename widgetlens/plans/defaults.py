@@ -24,3 +24,9 @@ def dated(job):
         return job(spark, folder, as_of, *args, **kwargs)
 
     return run
+
+
+def after_last_event(spark, folder):
+    """The day after the newest event of the folder's tables."""
+    newest = read_table(spark, folder, "ad_events").agg(F.max("event_created_at")).first()[0]
+    return (newest.date() if newest else dt.date.today()) + dt.timedelta(days=1)

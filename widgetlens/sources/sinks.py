@@ -1,8 +1,8 @@
-"""Result writers: CSV reports, run-date snapshots, named report folders.
+"""Result writers: CSV reports and named report folders.
 
 Writers never replace or delete earlier output. Each run writes into a new
-folder (or appends rows tagged with a run id), so a rerun, a retried job or two
-concurrent runs cannot destroy a result someone else is reading.
+folder, so a rerun, a retried job or two concurrent runs cannot destroy a result
+someone else is reading.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def run_id() -> str:
@@ -32,23 +31,6 @@ def write_csv(df: DataFrame, parent: str) -> str:
     return path
 
 
-def write_snapshot(df: DataFrame, path: str, partition_col: str) -> str:
-    """Append one run's rows partitioned by run date and run id; return the run id.
-
-    A rerun of a date adds a new run id beside the earlier one instead of
-    replacing it; readers pick the run they want.
-    """
-    rid = run_id()
-    df.withColumn("run_id", F.lit(rid)).write.mode("append").partitionBy(partition_col, "run_id").parquet(path)
-    return rid
-
-
-def append_table(df: DataFrame, path: str) -> str:
-    """Append rows to a published Parquet table."""
-    df.write.mode("append").parquet(path)
-    return path
-
-
 def write_report(frames: dict[str, DataFrame], parent: str) -> dict[str, str]:
     """Save several named result tables together in one new run folder, one CSV folder each."""
     folder = run_folder(parent)
