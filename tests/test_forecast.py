@@ -9,11 +9,12 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from widgetlens.functions.exprs import LOAD_TYPES
-from widgetlens.operators import forecast, model_search
+from widgetlens.operators import forecast, merchant_forecast, model_search
 from widgetlens.plans import forecast_reports as FR
 from widgetlens.sources.stored import read_partitions
 from widgetlens.sources.tables import SCHEMAS
@@ -182,3 +183,54 @@ def test_last_years_index_reaches_back_before_the_start(spark, scratch):
     part = {r.day: r.rpl_last_year_index for r in forecast.feature_table(events, spend, orders, "2026-01-01", None).collect()}
     assert part == {day: index for day, index in whole.items() if day.year == 2026} and len(part) == 35
     assert all(part.values())
+
+
+def _merchants(spark, orders, days=70):
+    """Made-up rollup rows of merchants; ``orders`` gives a merchant's count on a day, or None for no row."""
+    start, names = dt.date(2024, 1, 1), ["A", "B", "C"]
+    rows = [(m, start + dt.timedelta(days=i), 10, 5 if i % 2 else None, orders(k, i)) for k, m in enumerate(names) for i in range(days)]
+    schema = "merchant string, date date, widget_loads long, widget_displays long, order_count long"
+    daily = spark.createDataFrame([r for r in rows if r[4] is not None], schema)
+    return daily.union(daily.limit(9)), start + dt.timedelta(days=days - 14)
+
+
+def test_least_squares_over_weekdays_and_trend(spark):
+    rng = np.random.default_rng(4)
+    daily, as_of = _merchants(spark, lambda k, i: int(rng.poisson(30 + 5 * k + 9 * (i % 7 > 4) + i / 3)) if (i + k) % 5 else None)
+    known = daily.where(F.col("date") < F.lit(as_of)).distinct().toPandas()
+    got = merchant_forecast.order_forecast(daily, as_of).collect()
+    assert len(got) == 42
+    for name, rows in known.groupby("merchant"):
+        t = np.array([(d - as_of).days for d in rows.date])
+        y, w = rows.order_count.to_numpy(float), np.exp(t / merchant_forecast.MEMORY)
+        x = np.column_stack([*(t % 7 == d for d in range(7)), t]).astype(float)
+        fit = np.linalg.lstsq(x * np.sqrt(w)[:, None], y * np.sqrt(w), rcond=None)[0]
+        spread = w @ (t - np.array([np.average(t[t % 7 == d], weights=w[t % 7 == d]) for d in t % 7])) ** 2
+        noise = w @ (y - x @ fit) ** 2 / (len(t) - 8)
+        trend = fit[7] * fit[7] ** 2 / (fit[7] ** 2 + noise / spread)
+        for r in (r for r in got if r.merchant == name):
+            ahead = (r.day - as_of).days
+            same = t % 7 == ahead % 7
+            expected = np.average(y[same], weights=w[same]) + trend * (ahead - np.average(t[same], weights=w[same]))
+            assert abs(r.predicted_orders - expected) < 1e-6
+            assert r.baseline_orders == y[same][t[same].argmax()]
+            assert r.volume == 10 * len(t) + 5 * rows.widget_displays.notna().sum()
+
+
+def test_merchant_forecast_beats_last_week_and_ignores_what_follows(spark, sf001):
+    daily = spark.read.parquet(os.path.join(sf001, "merchant_daily.parquet"))
+    got = FR.merchant_order_forecast(spark, sf001).collect()
+    both = [r for r in got if r.actual_orders is not None and r.baseline_orders is not None]
+    assert sum(abs(r.predicted_orders - r.actual_orders) for r in both) < 0.85 * sum(abs(r.baseline_orders - r.actual_orders) for r in both)
+    as_of = min(r.day for r in got)
+    assert max(r.day for r in got) == daily.agg(F.max("date")).first()[0]
+    cut = merchant_forecast.order_forecast(daily.where(F.col("date") < F.lit(as_of)), as_of).collect()
+    strip = lambda rows: sorted((r.merchant, r.day, r.volume, r.baseline_orders, round(r.predicted_orders, 6)) for r in rows if r.baseline_orders is not None)
+    assert strip(cut) == strip(got)
+
+
+def test_merchants_with_few_rows(spark):
+    daily, as_of = _merchants(spark, lambda k, i: [None, 7 if i == 50 else None, 0][k], 70)
+    got = merchant_forecast.order_forecast(daily, as_of).collect()
+    assert {(r.merchant, r.predicted_orders) for r in got} == {("B", 7.0), ("C", 0.0)}
+    assert sum(r.baseline_orders is not None for r in got) == 2 + 14
