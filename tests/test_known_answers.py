@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from widgetlens.functions import beta
 from widgetlens.functions.exprs import load_type, revenue_text
 from widgetlens.operators import bayes, funnel, monitoring, sessions
 from widgetlens.operators.audit import previous_row, resolve_redirects
@@ -198,3 +199,47 @@ def test_dominance_matrix_matches_brute_force(spark):
                 want = np.sum(np.where(pdfs[i] > pdfs[j], mass, 0.0)) / np.sum(mass)
                 assert got[(f"b{i}", f"b{j}")] == pytest.approx(want, abs=1e-9)
     assert got[("b3", "b4")] == 0.0 and got[("b4", "b3")] == 0.0
+
+
+def test_ranking_scores_are_means_of_the_matrix(spark):
+    """Also for posteriors that lie between two points of the grid."""
+    pairs = [*KNOWN_PAIRS, (30_000_000, 15), (31_000_000, 19), (500_000_000, 40), (50, 50), (3002, 1)]
+    post = _post(spark, pairs).unionByName(_post(spark, [(40_000_000, 11)], publisher="solo"))
+    matrix = bayes.pairwise_dominance(post).toPandas()
+    assert len(matrix) == len(pairs) * (len(pairs) - 1)
+    means = matrix.groupby("brand_i").dominance.mean()
+    ranked = bayes.rank_by_dominance(post).toPandas()
+    solo = ranked[ranked.publisher == "solo"].iloc[0]
+    assert np.isnan(solo.score) and np.isnan(solo["rank"])
+    ranked = ranked[ranked.publisher == "p"].set_index("brand_name")
+    assert ranked.score.to_dict() == pytest.approx(means.to_dict(), abs=1e-9)
+    assert ranked["rank"].to_dict() == ranked.score.round(12).rank(method="min", ascending=False).to_dict()
+    # The third brand's density is nowhere near those of the first two, which cross each other.
+    narrow = {(r.brand_i, r.brand_j): r.dominance for r in matrix.itertuples()}
+    assert 0.3 < narrow["b5", "b6"] < 1 and 0.3 < narrow["b6", "b5"] < 1 and narrow["b7", "b5"] > 0.99
+
+
+def test_beta_quantiles_and_shares():
+    a, b = (np.array(v, dtype=float) for v in ([1, 1, 2, 16, 5], [1, 868, 1, 3e7, 9]))
+    for p in (0.01, 0.5, 0.99):
+        found = beta.quantile(p, a, b)
+        assert found[:3] == pytest.approx([p, 1 - (1 - p) ** (1 / 868), math.sqrt(p)], abs=1e-10, rel=1e-8)
+        # A whole a gives the distribution function as a binomial sum.
+        x = found[4]
+        assert sum(math.comb(13, k) * x**k * (1 - x) ** (13 - k) for k in range(5, 14)) == pytest.approx(p, abs=1e-10)
+        # A Beta distribution with so large a b is a Gamma distribution.
+        rate = found[3] * 3e7
+        poisson = sum(math.exp(-rate + k * math.log(rate) - math.lgamma(k + 1)) for k in range(16))
+        assert 1 - poisson == pytest.approx(p, abs=1e-6)
+    # Densities 1 and 2x cross at one half.
+    one, two = np.array([1.0]), np.array([2.0])
+    assert beta.share_above(one, one, two, one, np.array([math.log(2)]))[0] == pytest.approx(0.5, abs=1e-9)
+    assert beta.share_above(two, one, one, one, np.array([-math.log(2)]))[0] == pytest.approx(0.75, abs=1e-9)
+
+
+def test_curves_over_the_quantile_range(spark):
+    post = _post(spark, [(100, 3), (4000, 9)])
+    rows = bayes.posterior_curves(post, points=11, span="quantile").toPandas()
+    low, high = (beta.quantile(p, np.array([4.0, 10.0]), np.array([98.0, 3992.0])) for p in (0.01, 0.99))
+    assert rows.groupby("brand_name").x.min().to_list() == pytest.approx([low.min()] * 2, abs=1e-9)
+    assert rows.groupby("brand_name").x.max().to_list() == pytest.approx([high.max()] * 2, abs=1e-9)
