@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from widgetlens.operators import funnel
+from widgetlens.plans import stream_jobs
 from widgetlens.sources.tables import SCHEMAS, read_table
 from widgetlens.streaming import history, incremental, ingest
 
@@ -72,3 +74,30 @@ def test_history_upsert_is_idempotent(spark, sf001, scratch):
 def test_declared_schema_reads_every_table(spark, sf001):
     for name in SCHEMAS:
         assert read_table(spark, sf001, name).schema == SCHEMAS[name]
+
+
+def test_a_replaced_file_is_read_afresh(spark, scratch):
+    row = lambda i: [f"e{i}", "s", None, None, "widget_display", "Shop"] + [None] * 6 + [dt.datetime(2025, 1, 1 + i % 20)] * 2
+    schema = SCHEMAS["ad_events"]
+    for n in (5, 40):
+        spark.createDataFrame([row(i) for i in range(n)], schema).coalesce(1).write.parquet(f"{scratch}/{n}")
+        part = next(f for f in os.listdir(f"{scratch}/{n}") if f.endswith(".parquet"))
+        os.makedirs(f"{scratch}/tables", exist_ok=True)
+        os.replace(f"{scratch}/{n}/{part}", f"{scratch}/tables/ad_events.parquet")
+        for _ in range(2):  # a rerun on the same file adds nothing
+            assert stream_jobs.ad_event_ingest(spark, f"{scratch}/tables").count() == n
+
+
+def test_a_merge_writes_only_the_months_it_touches(spark, scratch):
+    def batch(*rows):
+        values = [[f"o{i}", None, "e", "B", "S", "upsell", None, n, at, at, "v3"] for i, n, at in rows]
+        return spark.createDataFrame(values, """order_id string, remote_order_id string, event_id string, order_brand_name string,
+            publisher_name string, conversion_type string, customer_type string, days_to_attribution int,
+            event_created_at timestamp_ntz, order_created_at timestamp_ntz, source_version string""")
+
+    days = [dt.datetime(2024, month, 28) for month in (1, 2, 3, 4)]
+    history.merge_batch(spark, scratch, batch(*((i, 0, day) for i, day in enumerate(days))))
+    # Order 1 moves from February to March, which leaves February empty.
+    assert history.merge_batch(spark, scratch, batch((1, 7, days[2]))) == ["order_month=202402", "order_month=202403"]
+    assert sorted((r.order_id, r.days_to_attribution, r.order_created_at) for r in history.read_history(spark, scratch).collect()) == [
+        ("o0", 0, days[0]), ("o1", 7, days[2]), ("o2", 0, days[2]), ("o3", 0, days[3])]

@@ -29,6 +29,12 @@ def budget_cap_times(spend: DataFrame, month: str) -> DataFrame:
     )
 
 
+def _in_month(rows: DataFrame, column: str, month: str) -> DataFrame:
+    """Rows of the month, by constant bounds that reach the scan."""
+    lo, hi = month_bounds(month)
+    return rows.where((F.col(column) >= F.lit(lo)) & (F.col(column) < F.lit(hi)))
+
+
 def _cap_list(caps: DataFrame, month: str) -> DataFrame:
     lo, hi = month_bounds(month)
     return caps.select(F.col("brand_name").alias("capped_brand"), "cap_time",
@@ -44,13 +50,13 @@ def pre_cap_performance(events: DataFrame, spend: DataFrame, caps: DataFrame, mo
     """Each capped brand's cross-sell impressions, orders and spend from month start to its cap."""
     c = _cap_list(caps, month)
     imp = (
-        _displays(events).where(is_cross_sell_event())
+        _displays(_in_month(events, "device_ts", month)).where(is_cross_sell_event())
         .join(c, F.col("brand_name") == F.col("capped_brand"))
         .where((F.col("device_ts") >= F.col("month_start")) & (F.col("device_ts") < F.col("cap_time")))
         .groupBy("capped_brand").agg(F.countDistinct("session_id").alias("impressions"))
     )
     conv = (
-        once(spend, "order_id").where(F.col("conversion_type") == CROSS_SELL)
+        once(_in_month(spend, "order_created_at", month).where(F.col("conversion_type") == CROSS_SELL), "order_id")
         .join(c, F.col("order_brand_name") == F.col("capped_brand"))
         .where((F.col("order_created_at") >= F.col("month_start")) & (F.col("order_created_at") < F.col("cap_time")))
         .groupBy("capped_brand").agg(F.countDistinct("order_id").alias("orders"),
@@ -74,7 +80,7 @@ def pre_cap_sessions(events: DataFrame, caps: DataFrame, month: str) -> DataFram
     c = _cap_list(caps, month)
     d = _displays(events)
     qualifying = (
-        d.where(is_cross_sell_event() & F.col("session_id").isNotNull())
+        _in_month(d, "device_ts", month).where(is_cross_sell_event() & F.col("session_id").isNotNull())
         .join(c, F.col("brand_name") == F.col("capped_brand"))
         .where((F.col("device_ts") >= F.col("month_start")) & (F.col("device_ts") < F.col("cap_time")))
         .select("capped_brand", "session_id").distinct()
@@ -116,6 +122,7 @@ def publisher_pre_post_detail(events: DataFrame, spend: DataFrame, caps: DataFra
     """Per capped brand, publisher and period: loads, orders and spend, for publishers seen in both periods."""
     c = _cap_list(caps, month)
     pubs = publishers.select("capped_brand", "publisher_name").join(c, "capped_brand")
+    events, spend = (_in_month(rows, "event_created_at", month) for rows in (events, spend))
     loads = (
         events.where((F.col("event_name") == LOAD) & F.col("session_id").isNotNull())
         .select("publisher_name", "session_id", "event_created_at")
@@ -170,6 +177,7 @@ def co_brand_pre_post(events: DataFrame, spend: DataFrame, caps: DataFrame, mont
     """Uncapped co-brands' impressions, orders and spend per active day before and after the cap."""
     c = _cap_list(caps, month)
     capped = caps.select(F.col("brand_name").alias("co_brand"))
+    events, spend = (_in_month(rows, "event_created_at", month) for rows in (events, spend))
     targets = co_brands.select("capped_brand", "co_brand").join(capped, "co_brand", "left_anti")
     imp = _impressions_by_period(events, targets, "co_brand", c, False)
     facts = (
@@ -199,7 +207,7 @@ def emergent_brands(events: DataFrame, caps: DataFrame, month: str, detail: Data
     c = _cap_list(caps, month)
     pubs = detail.select("capped_brand", "publisher_name").distinct()
     d = (
-        _displays(events).where(is_cross_sell_event())
+        _displays(_in_month(events, "event_created_at", month)).where(is_cross_sell_event())
         .select("publisher_name", "brand_name", "session_id", "event_created_at")
         .join(pubs.join(c, "capped_brand"), "publisher_name")
         .withColumn("period", _period(F.col("event_created_at"))).where(F.col("period").isNotNull())
@@ -248,28 +256,22 @@ def companion_pairs(slates: DataFrame, k: int = 5) -> DataFrame:
 
 
 def replacement_sessions(events: DataFrame, caps: DataFrame, month: str, pairs: DataFrame) -> DataFrame:
-    """(capped brand, pair, session, replacement) for post-cap sessions showing both pair brands on top."""
-    c = _cap_list(caps, month)
-    top = (
-        _displays(events).where(F.col("vertical_display_position").between(0, 2) & F.col("session_id").isNotNull())
-        .select("session_id", "brand_name", "device_ts")
-    )
-    p = pairs.select("capped_brand", "brand_a", "brand_b").join(c, "capped_brand")
-    in_window = (F.col("device_ts") >= F.col("cap_time")) & (F.col("device_ts") < F.col("next_month"))
-    keys = ["capped_brand", "brand_a", "brand_b", "session_id"]
-    with_a = top.join(p, top["brand_name"] == p["brand_a"]).where(in_window).select(*keys).distinct()
-    with_b = top.join(p, top["brand_name"] == p["brand_b"]).where(in_window).select(*keys).distinct()
-    both = with_a.join(with_b, keys).join(c.select("capped_brand", "cap_time", "next_month"), "capped_brand")
-    other = (
-        both.join(top, "session_id")
-        .where(in_window & (F.col("brand_name") != F.col("brand_a")) & (F.col("brand_name") != F.col("brand_b")))
-        .groupBy(*keys).agg(F.min("brand_name").alias("replacement"))
-    )
+    """(capped brand, pair, session, replacement) for post-cap sessions showing both pair brands on top.
+
+    The brands on top are gathered once for each session, and then looked through for each pair.
+    """
+    top = _displays(_in_month(events, "device_ts", month)).where(
+        F.col("vertical_display_position").between(0, 2) & F.col("session_id").isNotNull())
+    shown = top.groupBy("session_id").agg(F.collect_set(F.struct("device_ts", "brand_name")).alias("shown"))
+    shown = shown.withColumn("brand_a", F.explode(F.array_distinct("shown.brand_name")))
+    p = pairs.select("capped_brand", "brand_a", "brand_b").join(_cap_list(caps, month), "capped_brand")
+    after = F.filter("shown", lambda s: s["device_ts"] >= F.col("cap_time"))
+    found = shown.join(p, "brand_a").withColumn("brands", F.transform(after, lambda s: s["brand_name"])).where(
+        F.array_contains("brands", F.col("brand_a")) & F.array_contains("brands", F.col("brand_b")))
+    other = F.array_min(F.array_except("brands", F.array("brand_a", "brand_b")))
     capped = caps.select(F.col("brand_name").alias("replacement"))
-    return (
-        other.where(F.col("replacement").isNotNull() & (F.trim("replacement") != ""))
-        .join(capped, "replacement", "left_anti")
-    )
+    return found.select("capped_brand", "brand_a", "brand_b", "session_id", other.alias("replacement")).where(
+        F.trim("replacement") != "").join(capped, "replacement", "left_anti")
 
 
 def replacement_brands(replacements: DataFrame, k: int = 5) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from widgetlens.operators import funnel
-from widgetlens.plans.defaults import dated
+from widgetlens.plans.defaults import dated, newest_year
 from widgetlens.session import work_dir
 from widgetlens.sources.sinks import write_csv
 from widgetlens.sources.tables import read_table
@@ -53,10 +53,11 @@ def normalize_to_mean(spark: SparkSession, folder: str, start=None, end=None) ->
     return funnel.normalize_to_mean(daily, {"loads": "loads_norm", "orders": "orders_norm", "spend": "spend_norm"})
 
 
-def seasonality_index(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
-    """Each day's funnel metrics relative to the year's mean daily value."""
+def seasonality_index(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    """Each day's funnel metrics relative to the year's mean daily value, by default of the newest complete year."""
     from pyspark.sql import functions as F
 
+    year = year or newest_year(spark, folder)
     daily = daily_totals(spark, folder).where(F.year("day") == year)
     return funnel.normalize_to_mean(daily, {
         "loads": "loads_index", "orders": "orders_index", "spend": "spend_index",

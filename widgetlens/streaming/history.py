@@ -1,21 +1,20 @@
 """One current conversion history, kept by merging batches by order id.
 
 Older orders come from the older conversion computation and newer ones from the
-current computation, split at a cutoff date. Each merge writes a new snapshot of
-the table (rows of the batch replace stored rows with the same order id) and
-then commits a pointer to it, so readers never see a half-written state and a
-rerun of the same batch produces the same rows.
+current computation, split at a cutoff date. The table is kept by order month. A merge
+replaces stored rows with the same order id, writes only the months that it
+touches, and then lists them as current, so readers never see a half-written
+state and a rerun of the same batch produces the same rows.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widgetlens.operators.common import as_date
-from widgetlens.streaming.ingest import _exists
+from widgetlens.session import checkpointed
+from widgetlens.sources.stored import read_partitions, replace_partitions
 
 HISTORY_COLUMNS = ["order_id", "remote_order_id", "event_id", "order_brand_name", "publisher_name", "conversion_type",
                    "customer_type", "days_to_attribution", "event_created_at", "order_created_at", "source_version"]
@@ -29,64 +28,33 @@ def stitch_versions(conversions: DataFrame, cutoff, old: str = "v2", new: str =
     return rows.dropDuplicates(["order_id", "version"]).withColumn("source_version", F.col("version"))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    """Committed versions of a table: one small pointer file per merge under ``_commits``."""
-    commits = os.path.join(table, "_commits")
-    if not _exists(spark, commits):
-        return []
-    p, fs = _fs(spark, commits)
-    names = [st.getPath().getName() for st in fs.listStatus(p)]
-    return sorted(int(n) for n in names if n.isdigit())
-
-
-def _current_path(spark: SparkSession, table: str) -> str | None:
-    versions = _versions(spark, table)
-    if not versions:
-        return None
-    rows = spark.read.text(os.path.join(table, "_commits", f"{versions[-1]:08d}")).collect()
-    return rows[0][0] if rows else None
-
-
 def read_history(spark: SparkSession, table: str) -> DataFrame | None:
-    path = _current_path(spark, table)
-    return spark.read.parquet(path) if path else None
+    rows = read_partitions(spark, table)
+    return rows and rows.select(*HISTORY_COLUMNS)
 
 
-def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: str) -> str:
-    """Upsert a batch by order_id into the history table; returns the new snapshot path.
+def merge_batch(spark: SparkSession, table: str, batch: DataFrame) -> list[str]:
+    """Upsert a batch by order_id; returns the order months that were written again.
 
-    Every merge writes a new snapshot folder and then a new commit file naming
-    it. A snapshot is never rewritten, so a reader holding an older version
-    keeps reading consistent files while the next merge runs.
+    These are the months of the batch's rows and those in which the table holds the same orders.
+    All other months stay as they are. A reader keeps the files that it began with.
     """
-    rows = batch.select(*HISTORY_COLUMNS)
     # Within one batch an order keeps one row; the date rule already chose its version.
-    rows = rows.dropDuplicates(["order_id"])
-    versions = _versions(spark, table)
-    version = (versions[-1] + 1) if versions else 1
-    current = read_history(spark, table)
-    merged = rows if current is None else current.join(rows.select("order_id"), "order_id", "left_anti").unionByName(rows)
-    snapshot = os.path.join(table, f"snapshot={version:08d}-{batch_id}")
-    merged.write.mode("errorifexists").parquet(snapshot)
-    spark.createDataFrame([(snapshot,)], "value string").coalesce(1).write.mode("errorifexists").text(
-        os.path.join(table, "_commits", f"{version:08d}"))
-    return snapshot
+    # Months are numbers like 202403, as partition values are read back.
+    month = F.date_format("order_created_at", "yyyyMM").cast("int")
+    rows = batch.select(*HISTORY_COLUMNS).dropDuplicates(["order_id"]).withColumn("order_month", month)
+    stored = read_partitions(spark, table)
+    also = []
+    if stored is not None:
+        held = stored.select("order_id", "order_month").join(rows.select("order_id"), "order_id", "left_semi")
+        also = [r[0] for r in held.select("order_month").union(rows.select("order_month")).distinct().collect()]
+        kept = read_partitions(spark, table, {f"order_month={month}" for month in also})
+        if kept is not None:
+            rows = kept.select(rows.columns).join(rows.select("order_id"), "order_id", "left_anti").unionByName(rows)
+    return replace_partitions(rows, table, "order_month", also)
 
 
 def upsert_history(spark: SparkSession, conversions: DataFrame, table: str, cutoff) -> DataFrame:
-    """Merge the stitched history month by month of order date, then return the current table."""
-    stitched = stitch_versions(conversions, cutoff).withColumn(
-        "batch", F.date_format("order_created_at", "yyyyMM")).persist()
-    try:
-        batches = sorted(r[0] for r in stitched.select("batch").distinct().collect())
-        for b in batches:
-            merge_batch(spark, table, stitched.where(F.col("batch") == b), b)
-    finally:
-        stitched.unpersist()
+    """Merge the stitched history into the table, then return the table."""
+    merge_batch(spark, table, checkpointed(stitch_versions(conversions, cutoff)))
     return read_history(spark, table)

@@ -4,21 +4,19 @@ Events and billed conversions arrive as two streams; conversions come up to
 about 35 days after their event. Each micro-batch first merges its rows into a
 de-duplicated fact table (events by event_id, spend by order_id), then
 recomputes the daily rows of only the days the batch touched, from the facts,
-and appends them to the result with a new version number. Readers keep the
-newest version of each day, so nothing is ever rewritten in place. Distinct
-counts are exact however rows are split into batches, and a replayed batch
-appends the same values again.
+and replaces those days in the result. Distinct counts are exact however rows
+are split into batches, and a replayed batch gives the same values again.
 """
 
 from __future__ import annotations
 
 import os
-import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widgetlens.operators import funnel
+from widgetlens.sources.stored import read_partitions, replace_partitions
 from widgetlens.sources.tables import SCHEMAS
 from widgetlens.streaming.ingest import _exists, file_stream
 
@@ -54,8 +52,7 @@ def _refresh_days(spark: SparkSession, state_dir: str, days: list) -> None:
         sp = spark.read.parquet(spend_path).where(F.col("fact_day").isin(days))
     else:
         sp = spark.createDataFrame([], SCHEMAS["ad_spend"])
-    daily = funnel.unit_economics(funnel.daily_funnel(ev, sp)).select(*RESULT_COLUMNS)
-    daily.withColumn("version", F.lit(time.time_ns())).write.mode("append").parquet(result)
+    replace_partitions(funnel.unit_economics(funnel.daily_funnel(ev, sp)).select(*RESULT_COLUMNS), result, "day")
 
 
 def run_incremental_rpl(spark: SparkSession, events_source: str, spend_source: str, state_dir: str,
@@ -78,7 +75,5 @@ def run_incremental_rpl(spark: SparkSession, events_source: str, spend_source: s
 
 
 def read_daily_rpl(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current daily table: the newest recomputation of each day."""
-    rows = spark.read.parquet(os.path.join(state_dir, "daily_rpl"))
-    newest = F.max("version").over(Window.partitionBy("day"))
-    return rows.withColumn("newest", newest).where(F.col("version") == F.col("newest")).select(*RESULT_COLUMNS)
+    """The current daily table, each day as last computed."""
+    return read_partitions(spark, os.path.join(state_dir, "daily_rpl")).select(*RESULT_COLUMNS)

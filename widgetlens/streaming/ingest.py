@@ -29,6 +29,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def source_version(spark: SparkSession, source: str) -> str:
+    """A source's path, and for a single file also its size and time of change."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path) or files.getFileStatus(path).isDirectory():
+        return source.rstrip("/")
+    status = files.getFileStatus(path)
+    return f"{source}:{status.getLen()}:{status.getModificationTime()}"
+
+
 def file_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over a table folder, or over one table file inside a shared folder."""
     reader = spark.readStream.schema(SCHEMAS[name])
