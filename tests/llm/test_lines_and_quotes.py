@@ -51,6 +51,14 @@ def test_inner_space_does_not_matter(spark):
     assert {r.doc_id: r.text for r in found} == {i: f"own text {i}\nmore  {i}" for i in range(18)}
 
 
+def test_pages_copied_to_the_same_sites_lose_what_they_share(spark):
+    rows = [(15 * page + i, f"story {page}\nshare this page", f"s{i}") for page in range(15) for i in range(15)]
+    rows += [(1000 + 14 * page + i, f"tale {page}\nfourteen sites", f"s{i}") for page in range(30) for i in range(14)]
+    rows += [(2000 + 30 * page + i, f"news {page}\nfourteen texts", f"s{i}") for page in range(14) for i in range(30)]
+    found = {r.doc_id: r.text for r in remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {doc: text.replace("\nshare this page", "") for doc, text, _ in rows}
+
+
 def test_short_pages_lose_their_frame_and_copied_texts_keep_their_lines(spark):
     frame = "Home\nMenu\n{}\nImprint"
     rows = [(i, frame.format(f"own text {i}"), f"s{i}") for i in range(20)] + [(50, "Home\nMenu\nImprint", "s1")]

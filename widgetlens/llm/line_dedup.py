@@ -31,28 +31,28 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str =
     doc_id, text (the lines that remain), n_lines (not blank, before), n_removed and the
     columns named in ``carry``.
 
-    Texts with equal lines count as one page, on one of their sites, so that a text copied to many
-    sites does not make its own lines boilerplate. A document with nothing but boilerplate
-    is left without lines. Null texts stay null. Rows without a site do not count
+    Such a line must also stand in as many different texts, so that a text copied to many sites
+    does not make its own lines boilerplate. Texts with equal lines count as one. A document with
+    nothing but boilerplate is left without lines. Null texts stay null. Rows without a site do not count
     towards the spread of their lines, but lose boilerplate too.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64(site).alias("site"), F.col(site).isNotNull().alias("known"),
                        F.struct(F.lit(0).alias("none"), *carry).alias("carried"))
     held = docs.select("doc_id", F.when(F.col("known"), F.col("site")).alias("site"), F.array_compact(_keys("text")).alias("keys"))
     held = checkpointed(held.select("doc_id", "site", F.xxhash64("keys").alias("page"), F.explode(F.array_distinct("keys")).alias("line")))
-    # A line on one site only needs no sketch.
-    spread = held.groupBy("line").agg(F.min("site").alias("a"), F.max("site").alias("b")).where("a != b").select("line")
-    # Which site stands for a page depends on the page, so that pages copied to the same sites spread over them.
-    mixed = F.col("site").bitwiseXOR(F.col("page"))
-    lines = held.where("site is not null").groupBy("line", "page").agg(F.min(mixed).alias("site")).select("line", mixed.alias("site"))
-    lines = lines.groupBy("line", "site").agg(F.count("site").alias("n"))
-    lines = checkpointed(lines.join(spread, "line").select("line", "site"))
-
-    sketches = lines.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"))
-    sites = sketches.select("line", F.hll_sketch_estimate("sketch").alias("sites"))
-    close = F.abs(F.col("sites") - min_sites) <= F.greatest(F.lit(1.0), F.lit(ERROR * min_sites))
-    exact = lines.join(sites.where(close), "line", "semi").groupBy("line").agg(F.count_distinct("site").alias("sites"))
-    frequent = sites.where(~close).union(exact).where(F.col("sites") >= min_sites).select("line")
+    # A line on one site or in one text only needs no sketch.
+    placed = held.where("site is not null")
+    spread = placed.groupBy("line").agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("site", "page") for f in (F.min, F.max)])
+    spread = spread.where("min_site != max_site and min_page != max_page").select("line")
+    lines = placed.join(spread, "line").select("line", "site", "page")
+
+    sketch = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_BITS)).alias(c)
+    # The rarer of the two decides.
+    counts = checkpointed(lines.groupBy("line").agg(sketch("site"), sketch("page")).select("line", F.least("site", "page").alias("n")))
+    close = F.abs(F.col("n") - min_sites) <= F.greatest(F.lit(1.0), F.lit(ERROR * min_sites))
+    exact = lines.join(counts.where(close).select("line"), "line", "semi").groupBy("line").agg(
+        F.least(F.count_distinct("site"), F.count_distinct("page")).alias("n"))
+    frequent = counts.where(~close).union(exact).where(F.col("n") >= min_sites).select("line")
 
     found = held.where("doc_id is not null").join(frequent, "line").groupBy("doc_id").agg(F.collect_set("line").alias("frequent"))
     marked = docs.join(found, "doc_id", "left").withColumn("keys", F.coalesce(_keys("text"), F.array()))
