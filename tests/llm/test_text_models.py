@@ -23,7 +23,7 @@ def test_marginals_equal_a_sum_over_all_taggings():
     rng = np.random.default_rng(2)
     score, moves = rng.normal(size=7), np.exp(rng.normal(size=(2, 2)))
     start, length = np.array([0, 4]), np.array([4, 3])
-    found, (joint, at) = toxicity._marginals(score, start, length, moves, pairs=True)
+    found, (joint, at) = toxicity._marginals(score, start, length, moves)
     for a, n in zip(start, length):
         weights = {}
         for tags in itertools.product((0, 1), repeat=int(n)):
@@ -37,6 +37,17 @@ def test_marginals_equal_a_sum_over_all_taggings():
             assert shares / shares.sum() == pytest.approx(expected)
 
 
+def test_long_texts_are_tagged_as_one_chain():
+    rng = np.random.default_rng(3)
+    length = np.array([1000, 0, 64, 65, 1, 0, 128])
+    first = np.concatenate([[0], np.cumsum(length)])
+    for spread in (1, 6):  # strong moves carry further
+        score, moves = rng.normal(size=first[-1]) * spread, np.exp(rng.normal(size=(2, 2)) * spread)
+        some = length > 0
+        expected, _ = toxicity._marginals(score, first[:-1][some], length[some], moves)
+        assert toxicity.tag_words(score, first, moves) == pytest.approx(expected, abs=1e-9)
+
+
 def _labelled(seed: int, n: int) -> list[tuple[int, str, int]]:
     rng, rows = random.Random(seed), []
     for i in range(n):

@@ -18,13 +18,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from widgetlens.llm import words
 
 PREFIXES = (3, 4, 5, 6)  # bytes
 SLOTS = 1 << 18  # features; words and beginnings share them by hash
 TRAINING_ROWS = (3000, 1000)  # clean and toxic documents to learn from, at most
-CHAIN = 64  # words; longer texts are tagged in chains of this length
+CHAIN = 64  # words that are worked through one by one, for all texts at a time
 STEPS = 40  # of gradient descent
 BLOCK = 200_000  # words whose gradients are computed at a time
 
@@ -58,20 +59,40 @@ def _chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start, np.minimum(CHAIN, np.repeat(first[1:], n) - start)
 
 
-def _marginals(score: np.ndarray, start: np.ndarray, length: np.ndarray, moves: np.ndarray, pairs: bool = False):
-    """Probability of the toxic state for each word; with ``pairs`` also expected moves between states.
+def tag_words(score: np.ndarray, first: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Probability of the toxic state for each word, given all words of its text.
 
-    The forward and backward sums of two states are kept as odds of toxic to clean, so
-    no sum can overflow however long a chain is.
+    Each text is one chain, cut into parts that are worked through side by side. What a part
+    passes on to its neighbours is put in and the sums are taken again, until nothing changes.
+    As words far away hardly count, that is soon.
     """
     (a00, a01), (a10, a11) = moves
+    start, length = _chains(first)
     lift = np.exp(np.clip(score, -30, 30))
-    before, after = np.ones_like(lift), np.ones_like(lift)  # odds from the words so far, and from those to come
+    joined = np.flatnonzero(~np.isin(start, first))  # parts that go on from the one before
+    head, tail = start[joined], start[joined] - 1
+    entry, leave = np.ones((2, len(score)))
+    while True:
+        before, after = _sums(lift, start, length, moves, entry, leave)
+        left, right = before[tail], lift[head] * after[head]
+        new = (a01 + left * a11) / (a00 + left * a10), (a10 + right * a11) / (a00 + right * a01)
+        if all(np.allclose(a, b, rtol=1e-12, atol=0) for a, b in zip(new, (entry[head], leave[tail]))):
+            odds = before * after
+            return odds / (1 + odds)
+        entry[head], leave[tail] = new
+
+
+def _sums(lift, start, length, moves, entry, leave):
+    """Odds of toxic to clean from the words up to each word, and from those after it.
+
+    ``entry`` and ``leave`` hold what comes from outside a chain at its first and last word.
+    """
+    (a00, a01), (a10, a11) = moves
+    before, after = lift * entry, leave.copy()
     longest = int(length.max(initial=0))
     order = np.argsort(-length, kind="stable")
     start, length = start[order], length[order]
     live = np.searchsorted(-length, -np.arange(longest + 1), side="left")  # chains longer than i
-    before[start] = lift[start]
     for i in range(1, longest):
         at = start[: live[i]] + i
         odds = before[at - 1]
@@ -80,10 +101,20 @@ def _marginals(score: np.ndarray, start: np.ndarray, length: np.ndarray, moves:
         at = start[: live[i]] + i
         odds = lift[at] * after[at]
         after[at - 1] = (a10 + odds * a11) / (a00 + odds * a01)
+    return before, after
+
+
+def _marginals(score: np.ndarray, start: np.ndarray, length: np.ndarray, moves: np.ndarray):
+    """Probability of the toxic state for each word of separate chains, and expected moves between states.
+
+    The forward and backward sums of two states are kept as odds of toxic to clean, so
+    no sum can overflow however long a chain is.
+    """
+    (a00, a01), (a10, a11) = moves
+    lift = np.exp(np.clip(score, -30, 30))
+    before, after = _sums(lift, start, length, moves, np.ones_like(lift), np.ones_like(lift))
     odds = before * after
     toxic = odds / (1 + odds)
-    if not pairs:
-        return toxic, None
     follows = np.ones(len(score), dtype=bool)
     follows[start] = False
     at = np.flatnonzero(follows)
@@ -125,7 +156,7 @@ def learn(docs: DataFrame, training_rows: tuple[int, int] = TRAINING_ROWS) -> Mo
         for a, b in zip(cuts, cuts[1:]):
             part = slice(start[a], start[b - 1] + length[b - 1])
             own, tag = features[:, part], tags[part]
-            toxic, (joint, at) = _marginals(_weigh(weights, own) + bias, start[a:b] - start[a], length[a:b], np.exp(moves), pairs=True)
+            toxic, (joint, at) = _marginals(_weigh(weights, own) + bias, start[a:b] - start[a], length[a:b], np.exp(moves))
             for row in own:
                 slope += np.bincount(row, tag - toxic, SLOTS)
             turns += (np.bincount(2 * tag[at - 1] + tag[at], minlength=4) - joint.sum(axis=1)).reshape(2, 2)
@@ -193,7 +224,7 @@ def score(docs: DataFrame, model: Model, tagged_from: float = 0.5, carry: tuple[
         for block in words.blocks(batches, "text"):
             found = words.split(block.column("text"), words.ALNUM, PREFIXES)
             each = _weigh(weights, _features(found)) + bias
-            toxic, _ = _marginals(each, *_chains(found.first), moves)
+            toxic = tag_words(each, found.first, moves)
             most = np.zeros(block.num_rows)
             some = np.diff(found.first) > 0
             if some.any():
@@ -214,5 +245,5 @@ def score(docs: DataFrame, model: Model, tagged_from: float = 0.5, carry: tuple[
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        *[c for c in carry if c != "text"])
-    schema = "doc_id long, score double, spans array<struct<start: long, end: long>>"
-    return rows.mapInArrow(tag, ", ".join([schema, *[f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in carry]]))
+    result = StructType.fromDDL("doc_id long, score double, spans array<struct<start: long, end: long>>")
+    return rows.mapInArrow(tag, StructType([*result, *[rows.schema[c] for c in carry]]))
