@@ -243,3 +243,14 @@ def test_curves_over_the_quantile_range(spark):
     low, high = (beta.quantile(p, np.array([4.0, 10.0]), np.array([98.0, 3992.0])) for p in (0.01, 0.99))
     assert rows.groupby("brand_name").x.min().to_list() == pytest.approx([low.min()] * 2, abs=1e-9)
     assert rows.groupby("brand_name").x.max().to_list() == pytest.approx([high.max()] * 2, abs=1e-9)
+
+
+def test_emails_after_claims(spark):
+    """Made-up offers and rates."""
+    offers = spark.createDataFrame(
+        [("s1", "P", "claimed"), ("s1", "P", "claimed"), ("s2", "P", "claimed"), ("s3", "P", "browsed"), ("s4", "Q", None)],
+        "session_id string, publisher_name string, claimed_or_browsed string")
+    email = spark.createDataFrame([(10.0, 4), (2.0, 2)], "spend double, email_sessions long")
+    widget = spark.createDataFrame([], "spend double, displays long")
+    got = {r.publisher_name: tuple(r)[1:] for r in sessions.claim_email_scenario(offers, email, widget).collect()}
+    assert got == {"P": (2, 2.7890625, pytest.approx(5.578125), None), "Q": (0, 0.0, 0.0, None)}
