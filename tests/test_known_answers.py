@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from widgetlens.functions import beta
 from widgetlens.functions.exprs import load_type, revenue_text
-from widgetlens.operators import bayes, funnel, monitoring, sessions
+from widgetlens.operators import bayes, funnel, monitoring, prepare, sessions
 from widgetlens.operators.audit import previous_row, resolve_redirects
 from widgetlens.operators.common import ordered_row_number, top_k_per_group
 
@@ -254,3 +254,13 @@ def test_emails_after_claims(spark):
     widget = spark.createDataFrame([], "spend double, displays long")
     got = {r.publisher_name: tuple(r)[1:] for r in sessions.claim_email_scenario(offers, email, widget).collect()}
     assert got == {"P": (2, 2.7890625, pytest.approx(5.578125), None), "Q": (0, 0.0, 0.0, None)}
+
+
+def test_an_alias_listed_twice_does_not_repeat_rows(spark):
+    daily = spark.createDataFrame(
+        [("acme inc.", 1), ("Akme", 2), ("Other", 3)], "merchant string, widget_loads long").withColumns(
+        {c: F.lit(None).cast("long") for c in ("date", "widget_displays", "email_displays", "collective_displays", "gmv", "order_count")})
+    brands = spark.createDataFrame([("Acme",)], "name string")
+    aliases = spark.createDataFrame([("Akme", "Acme"), ("Akme", "Acme"), ("Akme", "Zeta")], "spelling string, canonical string")
+    found = prepare.canonicalize_names(daily, brands, aliases).collect()
+    assert sorted((r.merchant, r.widget_loads) for r in found) == [("Acme", 1), ("Acme", 2), ("Other", 3)]

@@ -47,15 +47,6 @@ def rratio(num: str | Column, den: str | Column, dp: int) -> Column:
     return F.round(ratio(num, den), dp)
 
 
-def per_thousand(num: str | Column, den: str | Column, dp: int) -> Column:
-    return F.round(ratio(num, den) * F.lit(1000.0), dp)
-
-
-def clamp_at_zero(c: Column) -> Column:
-    """max(0, c) that keeps a null as null (greatest() would turn it into 0)."""
-    return F.when(c < 0, F.lit(0.0)).otherwise(c)
-
-
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation over rows where both are non-null.
 
@@ -185,8 +176,3 @@ def beta_pdf(x: Column, a: Column, b: Column, lnb: Column) -> Column:
     at0 = F.when(a == F.lit(1.0), b).otherwise(F.lit(0.0))
     at1 = F.when(b == F.lit(1.0), a).otherwise(F.lit(0.0))
     return F.when(x <= F.lit(0.0), at0).when(x >= F.lit(1.0), at1).otherwise(inner)
-
-
-def beta_log_pdf(x: Column, a: Column, b: Column, lnb: Column) -> Column:
-    """ln of the Beta density at interior x."""
-    return (a - F.lit(1.0)) * F.log(x) + (b - F.lit(1.0)) * F.log1p(-x) - lnb

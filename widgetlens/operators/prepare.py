@@ -33,12 +33,15 @@ def name_key(c: str | Column) -> Column:
 
 
 def canonicalize_names(daily: DataFrame, brands: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
-    """Replace merchant spellings by canonical brand names; unknown names pass through."""
+    """Replace merchant spellings by canonical brand names; unknown names pass through.
+
+    Of several aliases for one spelling the first in alphabetical order counts.
+    """
     canon = brands.groupBy(name_key("name").alias("k")).agg(F.min("name").alias("canonical"))
     out = daily.withColumn("original_merchant", F.col("merchant")).withColumn("k", name_key("merchant"))
     out = out.join(canon, "k", "left")
     if aliases is not None:
-        a = aliases.select(F.col("spelling").alias("original_merchant"), F.col("canonical").alias("alias_canonical"))
+        a = aliases.groupBy(F.col("spelling").alias("original_merchant")).agg(F.min("canonical").alias("alias_canonical"))
         out = out.join(a, "original_merchant", "left")
         name = F.coalesce("alias_canonical", "canonical", "original_merchant")
     else:
