@@ -74,6 +74,29 @@ def test_passages_with_many_changed_words_are_found(spark):
     assert len(found & expected) >= 0.9 * len(expected) and found <= expected
 
 
+def test_whole_passages_are_found_behind_many_quotations_of_nearly_all_of_them(spark):
+    rng = random.Random(10)
+    docs, expected = [], set()
+    for g in range(60):
+        common = _text(rng, 50 + g % 3)
+        parts = [common[:49], common[-49:]] * 6 + [common, common]
+        docs += [(g * 20 + i, " ".join([f"a{g}x{i}"] * 3 + part + [f"b{g}x{i}"] * 3)) for i, part in enumerate(parts)]
+        expected.add((g * 20 + 13, g * 20 + 12))
+    found = shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == expected
+
+
+def test_every_short_passage_with_each_fifth_word_changed_is_found(spark):
+    rng = random.Random(11)
+    docs = []
+    for g in range(200):
+        common = _text(rng, 64)
+        edited = [f"x{rng.randrange(5000)}" if i % 5 == 4 else w for i, w in enumerate(common)]
+        docs += [(2 * g, " ".join(_text(rng, 50) + common)), (2 * g + 1, " ".join(edited + _text(rng, 50)))]
+    found = shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(2 * g + 1, 2 * g) for g in range(200)}
+
+
 def _cosines(rows: list[tuple], least: float) -> dict[int, tuple[int, int, bool]]:
     usable = {}
     for i, v, label in rows:

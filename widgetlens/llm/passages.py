@@ -1,22 +1,25 @@
 """Passages that documents share, word for word or nearly so.
 
-Seeds are runs of K words; one in RATE is kept, chosen by its own hash, so that two texts
-keep the same ones whatever stands around them. Where two documents hold a seed, and most
-words before or after it agree too, they match. Matches of two documents are chained in the
-order of both texts, and along the best chains the words themselves are aligned, which gives
-a passage its exact ends.
-
-A seed that few places hold is matched with all earlier ones. One that many hold says little
-by itself: it is matched with the first of them, and once more together with the last such
-seed within the length of a passage. Documents that hold both share most of a passage, not
-just a phrase or a short quotation. So the work stays in proportion to the input: a passage
-in a million documents gives a few million pairs, not all.
+Seeds are runs of K words, taken at every place of every text. Where two documents hold a
+seed, and most words before or after it agree too, they match. Matches of two documents are
+chained in the order of both texts, and along the best chains the words themselves are
+aligned, which gives a passage its exact ends.
+
+A seed that few places hold is matched with all earlier ones. One that many hold is matched
+with the first of them, with places where the words around it are the same, and with the
+first that begins the same whole passage. So no unchanged passage is missed, however many
+documents hold parts of it. For edited ones, a common seed is matched once more together
+with the last such seed within the length of a passage: documents that hold both share most
+of a passage, not just a phrase or a short quotation. So the work stays in proportion to the
+input: a passage in a million documents gives a few million pairs, not all.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
+import os
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,10 +28,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from widgetlens.llm import words
-from widgetlens.session import checkpointed
+from widgetlens.session import checkpointed, work_dir
 
 K = 4  # words of a seed: what is left between changes of every fifth word
-RATE = 5  # one seed in so many is kept
+RATE = 5  # within long equal parts, one match in so many words says enough
+FEWEST = 5  # seeds that a passage shares; 50 words with every fifth one changed have ten
 FEW = 4  # places of a seed that are matched with each other
 NEAR = 4  # words on either side of a seed that are compared
 GAP_COST = 0.05  # of a word between two matches, in either text
@@ -36,7 +40,10 @@ LONGEST_GAP = 40  # words
 MARGIN = 64  # words beyond a chain that alignment sees at each end; cut points are multiples of it
 DROP = 12  # alignment ends where its score has fallen this much: a word adds 1, a different one takes 2
 
-SEED = "doc_id long, seed long, at int, near int"
+PART_BITS = 11  # seeds are dealt into so many parts, as a power of two
+
+MATCH = "doc_id long, other_id long, at int, other_at int, sure boolean"
+SEED = "doc_id long, seed long, at int"
 CHAIN = "doc_id long, other_id long, at array<int>, other_at array<int>, inner boolean"
 PASSAGE = ("doc_id long, start int, end int, other_id long, other_start int, other_end int, n_same int")
 
@@ -88,41 +95,130 @@ def _passages(docs: DataFrame, chains: DataFrame, min_words: int, min_same: floa
     return _aligned(both, min_words, min_same)
 
 
-def _seeds(docs: DataFrame) -> DataFrame:
-    """Seeds with their place, and four bits of each of the words around them."""
+def _places(docs: DataFrame, min_words: int) -> DataFrame:
+    """The seeds at all places of all texts, as a row of arrays for each block of texts and part of the seeds.
+
+    Two bits of each of the words around a seed go with it, and a hash of the ``min_words`` words that begin there.
+    """
 
     def pick(batches):
-        for block in words.blocks(batches, "text"):
+        for block in words.blocks(batches, "text", 4 << 20):
             found = words.split(block.column("text"), words.ALNUM)
             runs, bounds = words.shingles(found, K)
-            picked = np.flatnonzero(runs % np.uint64(RATE) == 0)
-            row = np.searchsorted(bounds, picked, side="right") - 1
-            whole = np.diff(found.first)[row] >= K
-            picked, row = picked[whole], row[whole]
-            at = picked - bounds[row]
-            place, near = found.first[row] + at, np.zeros(len(picked), np.uint32)
+            row = np.repeat(np.arange(block.num_rows), np.diff(bounds))
+            at = np.arange(len(runs)) - bounds[row]
+            first, end = found.first[row], found.first[row + 1]
+            near = np.zeros(len(runs), np.uint16)
+            bits = (found.hash >> np.uint64(62)).astype(np.uint16)
             for step in [*range(-NEAR, 0), *range(K, K + NEAR)]:
-                there = (place + step >= found.first[row]) & (place + step < found.first[row + 1])
-                bits = found.hash[np.where(there, place + step, 0)] >> np.uint64(60) if len(place) else near
-                near = (near << np.uint32(4)) | np.where(there, bits, 0).astype(np.uint32)
-            yield pa.record_batch({"doc_id": block.column("doc_id").take(pa.array(row)), "seed": runs[picked].view(np.int64),
-                                   "at": at.astype(np.int32), "near": near.view(np.int32)})
+                place = first + at + step
+                there = (place >= first) & (place < end)
+                near = (near << np.uint16(2)) | np.where(there, bits[np.where(there, place, 0)] if len(place) else near, 0).astype(np.uint16)
+            window = np.where(first + at + min_words <= end, _longer_runs(runs, min_words) >> np.uint64(48), 0).astype(np.uint16)
+            part = (runs >> np.uint64(64 - PART_BITS)).astype(np.uint16)
+            order = np.argsort(part, kind="stable")
+            order = order[(end - first >= K)[order]]
+            doc = block.column("doc_id").to_numpy()[row[order]]
+            columns = runs[order].astype(np.uint32), near[order], window[order], doc, at[order].astype(np.int32)
+            cuts = np.flatnonzero(np.diff(part[order], prepend=-1)) if len(order) else order
+            spans = list(zip(cuts, [*cuts[1:], len(order)]))
+            yield pa.record_batch([pa.array(part[order][cuts].astype(np.int32)), *(pa.array([_packed(c[a:b]) for a, b in spans], pa.binary()) for c in columns)],
+                                  names=["part", "seed", "near", "window", "doc_id", "at"])
+
+    return docs.mapInArrow(pick, "part int, seed binary, near binary, window binary, doc_id binary, at binary")
+
+
+def _longer_runs(runs: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of ``size`` words from those of K words; runs beyond the end of a text have no meaning."""
+    now = K
+    while now < size:
+        step = min(now, size - now)
+        runs = words.mix(words.mix(runs) + np.concatenate([runs[step:], runs[:step]]))
+        now += step
+    return runs
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second ones and so on, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
-    return docs.mapInArrow(pick, SEED)
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.frombuffer(v, np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for v in column.to_pylist()])
 
 
 def _matches(docs: DataFrame, min_words: int) -> DataFrame:
     """Places of two documents that share a seed and most words on one side of it."""
-    few, many = _by_frequency(_seeds(docs))
-    few_spans, many_spans = _by_frequency(_spans(many, min_words * 4 // 5))
-    found = [_with_earlier(few), _with_first(many), _with_earlier(few_spans), _with_first(many_spans)]
-    return functools.reduce(DataFrame.union, found).distinct()
+    # Written as columns, which take a fraction of the room of checkpointed rows.
+    path = os.path.join(work_dir(docs.sparkSession, "passages"), f"matches-{uuid.uuid4().hex}")
+    _places(docs, min_words).groupBy("part").applyInArrow(_matched, f"{MATCH}, seed long").write.parquet(path)
+    found = docs.sparkSession.read.schema(f"{MATCH}, seed long").parquet(path)
+    few_spans, many_spans = _by_frequency(_spans(found.where("other_id is null").select("doc_id", "seed", "at"), min_words * 4 // 5))
+    found = found.where("other_id is not null").drop("seed")
+    return functools.reduce(DataFrame.union, [found, _with_earlier(few_spans), _with_first(many_spans)])
+
+
+def _matched(part: pa.Table) -> pa.Table:
+    """Matches at all places of some seeds, and the places of common seeds that are to be joined to others.
+
+    A seed that more than FEW places hold is also matched together with the words around it,
+    and with the whole passage that begins with it. So an unchanged passage
+    meets its first holder, however many documents hold parts of it.
+    """
+    kinds = {"seed": np.uint32, "near": np.uint16, "window": np.uint16, "doc_id": np.int64, "at": np.int32}
+    seed, near, window, doc, at = (_unpacked(part.column(name), kind) for name, kind in kinds.items())
+    order = np.argsort(seed, kind="stable")
+    same = np.diff(seed[order]) == 0
+    order = order[np.append(same, False) | np.append(False, same)]
+    order = order[np.lexsort((at[order], doc[order], seed[order]))]
+    seed, near, window, doc, at = (c[order] for c in (seed, near, window, doc, at))
+    key = seed.astype(np.uint64) << np.uint64(32)
+    _, number, places = np.unique(seed, return_inverse=True, return_counts=True)
+    common = np.flatnonzero(places[number] > FEW)
+    pairs = [_partners(key)]
+    for context in (near, (near & np.uint32(0xFF)) << np.uint32(16) | window):
+        pairs.append(common[_partners(key[common] | context[common])])
+    one, other = np.concatenate(pairs, axis=1)
+    kept = (doc[other] < doc[one]) & _agree(near[one], near[other])
+    one, other = np.divmod(np.unique(one[kept] * len(doc) + other[kept]), max(len(doc), 1))
+    # Where a whole passage is the same in both texts, its beginning and every few words of the rest are enough.
+    sure = (window[one] == window[other]) & (window[one] > 0)
+    within = sure & (near[one] >> 8 == near[other] >> 8) & (at[other] >= NEAR)
+    kept = ~within | (at[one] % RATE == 0)
+    joined = np.setdiff1d(common, one[sure])
+    one, other, sure = one[kept], other[kept], sure[kept]
+    whole = (np.int64(part.column("part")[0].as_py()) << 32) + seed[joined].astype(np.int64)
+    matches = pa.table({"doc_id": doc[one], "other_id": doc[other], "at": at[one], "other_at": at[other], "sure": sure})
+    places = pa.table({"doc_id": doc[joined], "at": at[joined], "seed": whole})
+    return pa.concat_tables([matches, places], promote_options="default")
+
+
+def _partners(key: np.ndarray) -> np.ndarray:
+    """Pairs of each place with all earlier ones of its key, or with the first where more than FEW have it."""
+    order = np.argsort(key, kind="stable")
+    first = np.flatnonzero(np.diff(key[order], prepend=~key[order][:1]))
+    size = np.diff(first, append=len(key))
+    start, size = np.repeat(first, size), np.repeat(size, size)
+    back = np.arange(len(key)) - start
+    pairs = [np.stack([order[i], order[start[i]]]) for i in [np.flatnonzero((size > FEW) & (back > 0))]]
+    for step in range(1, FEW):
+        i = np.flatnonzero((size <= FEW) & (back >= step))
+        pairs.append(np.stack([order[i], order[i - step]]))
+    return np.concatenate(pairs, axis=1)
+
+
+def _agree(near: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether all words but one agree before a seed or after it."""
+    differ = near ^ other
+    differ |= differ >> 1  # the lower of a word's two bits becomes 1 if either is
+    return (np.bitwise_count(differ & 0x5500) <= 1) | (np.bitwise_count(differ & 0x55) <= 1)
 
 
 def _by_frequency(seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Seeds that FEW places or less hold, and those that more do; seeds of one place are left out."""
     places = seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1")
-    repeated = checkpointed(seeds.join(places, "seed").select("doc_id", "seed", "at", "near", (F.col("n") <= FEW).alias("few")))
+    repeated = checkpointed(seeds.join(places, "seed").select("doc_id", "seed", "at", (F.col("n") <= FEW).alias("few")))
     return repeated.where("few").drop("few"), repeated.where("not few").drop("few")
 
 
@@ -136,31 +232,24 @@ def _spans(seeds: DataFrame, reach: int) -> DataFrame:
             last = np.searchsorted(place, place + reach, side="right") - 1
             wide = np.flatnonzero(place[last] - place >= reach // 2)
             both = words.mix(words.mix(seed[wide].view(np.uint64)) + seed[last[wide]].view(np.uint64))
-            yield pa.record_batch({"doc_id": doc[wide], "seed": both.view(np.int64), "at": at[wide], "near": group.column(3).to_numpy()[wide]})
+            yield pa.record_batch({"doc_id": doc[wide], "seed": both.view(np.int64), "at": at[wide]})
 
     return seeds.repartition("doc_id").sortWithinPartitions("doc_id", "at").mapInArrow(join, SEED)
 
 
 def _with_earlier(seeds: DataFrame) -> DataFrame:
     """Each place of a seed with all its places in earlier documents."""
-    return _agreeing(seeds.join(seeds.toDF("other_id", "seed", "other_at", "other_near"), "seed"))
+    return _as_matches(seeds.join(seeds.toDF("other_id", "seed", "other_at"), "seed"))
 
 
 def _with_first(seeds: DataFrame) -> DataFrame:
     """Each place of a seed with its first place in the first document that holds it."""
-    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at", "near")).alias("first"))
-    first = first.select("seed", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"), F.col("first.near").alias("other_near"))
-    return _agreeing(seeds.join(first, "seed"))
+    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"))
+    return _as_matches(seeds.join(first.select("seed", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at")), "seed"))
 
 
-def _agreeing(pairs: DataFrame) -> DataFrame:
-    """Pairs of different documents where all words but one agree before the seed or after it."""
-    differ = F.col("near").bitwiseXOR(F.col("other_near"))
-    for step in (1, 2):  # the lowest of a word's four bits becomes 1 if any of them is
-        differ = differ.bitwiseOR(F.shiftrightunsigned(differ, step))
-    changed = lambda side: F.bit_count(differ.bitwiseAND(F.lit(side)))
-    return pairs.where("other_id < doc_id").where((changed(0x11110000) <= 1) | (changed(0x1111) <= 1)).select(
-        "doc_id", "other_id", "at", "other_at")
+def _as_matches(pairs: DataFrame) -> DataFrame:
+    return pairs.where("other_id < doc_id").select("doc_id", "other_id", "at", "other_at", F.lit(False).alias("sure"))
 
 
 def _chains(matches: DataFrame, min_words: int) -> DataFrame:
@@ -168,7 +257,7 @@ def _chains(matches: DataFrame, min_words: int) -> DataFrame:
 
     def chain(batches):
         for group in _groups(batches):
-            doc, other, at, other_at = (group.column(i).to_numpy() for i in range(4))
+            doc, other, at, other_at = _thinned(*(group.column(i).to_numpy() for i in range(5)), min_words)
             cuts = np.flatnonzero((np.diff(doc) != 0) | (np.diff(other) != 0)) + 1
             rows = []
             for a, b in zip([0, *cuts], [*cuts, len(doc)] if len(doc) else []):
@@ -179,7 +268,30 @@ def _chains(matches: DataFrame, min_words: int) -> DataFrame:
             kinds = pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.bool_()
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "other_id", "at", "other_at", "inner"])
 
-    return matches.repartition("doc_id").sortWithinPartitions("doc_id", "other_id", "at", "other_at").mapInArrow(chain, CHAIN)
+    return matches.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(chain, CHAIN)
+
+
+def _thinned(doc: np.ndarray, other: np.ndarray, at: np.ndarray, other_at: np.ndarray, sure: np.ndarray, reach: int) -> list[np.ndarray]:
+    """Matches in order, without those that have too few others within ``reach`` words, and without most within a run of equal words.
+
+    The ends of a run and one place in RATE stay.
+    """
+    order = np.lexsort((~sure, at, at - other_at, other, doc))
+    columns = [c[order] for c in (doc, other, at, other_at)]
+    step = [np.diff(c, prepend=c[:1] - 1) for c in columns]
+    new = (step[0] != 0) | (step[1] != 0) | (step[2] != 0) | (step[3] != 0)
+    doc, other, at, other_at, sure = (c[new] for c in (*columns, sure[order]))
+    pair = np.cumsum((np.diff(doc, prepend=doc[:1]) != 0) | (np.diff(other, prepend=other[:1]) != 0))
+    place = (pair << 32) + at
+    order = np.argsort(place)
+    number = np.append(0, np.cumsum(np.where(sure, FEWEST, 1)[order]))
+    upto = lambda end, side: number[np.searchsorted(place[order], end, side=side)]
+    enough = upto(place + reach, "right") - upto(place - reach, "left") >= FEWEST
+    next_to = (np.diff(pair) == 0) & (np.diff(at) == 1) & (np.diff(other_at) == 1)
+    inside = np.append(next_to, False)[: len(pair)] & np.append(False, next_to)[: len(pair)]
+    kept = np.flatnonzero(enough & (~inside | (at % RATE == 0)))
+    kept = kept[np.lexsort((other_at[kept], at[kept], pair[kept]))]
+    return [c[kept] for c in (doc, other, at, other_at)]
 
 
 def _within_larger(chains: list[list[int]], min_words: int) -> list[bool]:
