@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
+import pyarrow as pa
 
-from widgetlens.llm.passages import GAP_COST, K, best_chains, shared_passages
+from widgetlens.llm.passages import DROP, GAP_COST, K, align_chains, best_chains, shared_passages
 from widgetlens.llm.vectors import LIST_SIZE, near_duplicates
 
 
@@ -97,6 +99,57 @@ def test_every_short_passage_with_each_fifth_word_changed_is_found(spark):
     assert {(r.doc_id, r.other_id) for r in found} == {(2 * g + 1, 2 * g) for g in range(200)}
 
 
+def _agreement(a: list[int], b: list[int]) -> tuple[int, int]:
+    """Length and equal words of the best common beginning, word by word."""
+    score = top = equal = 0
+    best = (0, 0)
+    for i, (x, y) in enumerate(zip(a, b)):
+        equal += x == y
+        score += 1 if x == y else -2
+        if top - score >= DROP:
+            break
+        if score > top:
+            top, best = score, (i + 1, equal)
+    return best
+
+
+def _one_alignment(c: dict) -> tuple[int, ...]:
+    a, b = (np.frombuffer(c[side], np.uint16).tolist() for side in ("words", "other_words"))
+    at, other = [i - c["low"] for i in c["at"]], [i - c["other_low"] for i in c["other_at"]]
+    same = K
+    for x, y, next_x, next_y in zip(at, other, at[1:], other[1:]):
+        n = min(next_x - x, next_y - y) - K
+        left = [a[x + K + i] == b[y + K + i] for i in range(n)]
+        right = [a[next_x - n + i] == b[next_y - n + i] for i in range(n)]
+        same += K + min(n, 0) + max(sum(left[:i]) + sum(right[i:]) for i in range(max(n, 0) + 1))
+    more, equal = _agreement(a[at[-1] + K :], b[other[-1] + K :])
+    less, before = _agreement(a[: at[0]][::-1], b[: other[0]][::-1])
+    return c["at"][0] - less, c["at"][-1] + K + more, c["other_at"][0] - less, c["other_at"][-1] + K + more, same + equal + before
+
+
+def test_chains_are_aligned_together_as_one_by_one_in_far_less_time():
+    rng = random.Random(12)
+    rows = []
+    for _ in range(2000):
+        a = [rng.randrange(4) for _ in range(rng.randrange(60, 300))]
+        b = [rng.randrange(4) if rng.random() < 0.2 else w for w in a if rng.random() < 0.97]
+        places = sorted(rng.sample(range(len(b) - K), rng.randrange(1, 12)))
+        at = sorted(rng.sample(range(len(a) - K), len(places)))
+        low, other_low = rng.randrange(100), rng.randrange(100)
+        rows.append({"low": low, "at": [low + i for i in at], "words": np.array(a, np.uint16).tobytes(),
+                     "other_low": other_low, "other_at": [other_low + i for i in places], "other_words": np.array(b, np.uint16).tobytes()})
+    kinds = {"low": pa.int32(), "at": pa.list_(pa.int32()), "words": pa.binary()}
+    batch = pa.RecordBatch.from_pylist(rows, pa.schema([(side + name, kind) for side in ("", "other_") for name, kind in kinds.items()]))
+    began = time.process_time()
+    expected = [_one_alignment(c) for c in rows]
+    between = time.process_time()
+    found = align_chains(batch)
+    ended = time.process_time()
+    assert list(zip(*(c.tolist() for c in found))) == expected
+    assert list(zip(*(c.tolist() for c in align_chains(batch.slice(700, 300))))) == expected[700:1000]
+    assert (ended - between) * 3 < between - began
+
+
 def _cosines(rows: list[tuple], least: float) -> dict[int, tuple[int, int, bool]]:
     usable = {}
     for i, v, label in rows:

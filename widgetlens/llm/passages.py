@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,26 +109,34 @@ def _places(docs: DataFrame, min_words: int) -> DataFrame:
             row = np.repeat(np.arange(block.num_rows), np.diff(bounds))
             at = np.arange(len(runs)) - bounds[row]
             first, end = found.first[row], found.first[row + 1]
-            near = np.zeros(len(runs), np.uint16)
-            bits = (found.hash >> np.uint64(62)).astype(np.uint16)
-            for step in [*range(-NEAR, 0), *range(K, K + NEAR)]:
-                place = first + at + step
-                there = (place >= first) & (place < end)
-                near = (near << np.uint16(2)) | np.where(there, bits[np.where(there, place, 0)] if len(place) else near, 0).astype(np.uint16)
+            near = _around(found)[first + at]
             window = np.where(first + at + min_words <= end, _longer_runs(runs, min_words) >> np.uint64(48), 0).astype(np.uint16)
             part = (runs >> np.uint64(64 - PART_BITS)).astype(np.uint16)
             order = np.argsort(part, kind="stable")
             order = order[(end - first >= K)[order]]
             doc = block.column("doc_id").to_numpy()[row[order]]
             columns = runs[order].astype(np.uint32), near[order], window[order], doc, at[order].astype(np.int32)
-            cuts = np.flatnonzero(np.diff(part[order], prepend=-1)) if len(order) else order
-            spans = list(zip(cuts, [*cuts[1:], len(order)]))
-            yield pa.record_batch([pa.array(part[order][cuts].astype(np.int32)), *(pa.array([_packed(c[a:b]) for a, b in spans], pa.binary()) for c in columns)],
-                                  names=["part", "seed", "near", "window", "doc_id", "at"])
+            part = part[order].astype(np.int32)
+            cuts = np.flatnonzero(np.diff(part, prepend=-1))
+            yield pa.record_batch([pa.array(part[cuts]), *_packed(columns, cuts)], names=["part", "seed", "near", "window", "doc_id", "at"])
 
     return docs.mapInArrow(pick, "part int, seed binary, near binary, window binary, doc_id binary, at binary")
 
 
+def _around(found: words.Words) -> np.ndarray:
+    """Two bits of each of the NEAR words before the seed at each word, and of those after it; 0 beyond the text."""
+    size = np.diff(found.first)
+    behind = np.arange(len(found.hash)) - np.repeat(found.first[:-1], size)
+    ahead = np.repeat(size, size) - behind
+    pad = np.zeros(K + NEAR, np.uint16)
+    bits = np.concatenate([pad, (found.hash >> np.uint64(62)).astype(np.uint16), pad])
+    near = np.zeros(len(behind), np.uint16)
+    for step in [*range(-NEAR, 0), *range(K, K + NEAR)]:
+        there = behind >= -step if step < 0 else ahead > step
+        near = (near << np.uint16(2)) | bits[len(pad) + step :][: len(near)] * there
+    return near
+
+
 def _longer_runs(runs: np.ndarray, size: int) -> np.ndarray:
     """Hashes of ``size`` words from those of K words; runs beyond the end of a text have no meaning."""
     now = K
@@ -138,9 +147,22 @@ def _longer_runs(runs: np.ndarray, size: int) -> np.ndarray:
     return runs
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Numbers with their first bytes together, then their second ones and so on, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+def _packed(columns: tuple[np.ndarray, ...], cuts: np.ndarray) -> list[pa.Array]:
+    """Numbers between cuts with their first bytes together, then their second ones and so on, which compresses well."""
+    bounds = np.append(cuts, len(columns[0]))
+    size = np.repeat(np.diff(bounds), np.diff(bounds))
+    begin = np.repeat(cuts, np.diff(bounds))
+    out = []
+    for column in columns:
+        raw = np.ascontiguousarray(column).view(np.uint8).reshape(len(column), column.itemsize)
+        place = np.arange(len(column)) + begin * (column.itemsize - 1)
+        data = np.empty(raw.size, np.uint8)
+        for i in range(column.itemsize):
+            data[place] = raw[:, i]
+            place += size
+        offsets = (bounds * column.itemsize).astype(np.int32)
+        out.append(pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]))
+    return out
 
 
 def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -382,49 +404,83 @@ def _cut(docs: DataFrame) -> DataFrame:
 
 def _aligned(chains: DataFrame, min_words: int, min_same: float) -> DataFrame:
     def align(batches):
-        for batch in batches:
-            rows = []
-            for c in batch.to_pylist():
-                a, b = (np.frombuffer(c[side], np.uint16) for side in ("words", "other_words"))
-                at, other_at = np.array(c["at"]) - c["low"], np.array(c["other_at"]) - c["other_low"]
-                start, end, other_start, other_end, same = align_chain(a, b, at, other_at)
-                if end - start >= min_words and other_end - other_start >= min_words and same >= min_same * (end - start):
-                    rows.append((c["doc_id"], start + c["low"], end + c["low"], c["other_id"],
-                                 other_start + c["other_low"], other_end + c["other_low"], same))
-            kinds = pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32()
-            columns = list(zip(*rows)) or [[]] * 7
-            yield pa.record_batch([pa.array(x, k) for x, k in zip(columns, kinds)],
-                                  names=["doc_id", "start", "end", "other_id", "other_start", "other_end", "n_same"])
+        for block in words.blocks(batches, "words"):
+            start, end, other_start, other_end, same = align_chains(block)
+            kept = (end - start >= min_words) & (other_end - other_start >= min_words) & (same >= min_same * (end - start))
+            doc, other = (block.column(name).to_numpy() for name in ("doc_id", "other_id"))
+            columns = {"doc_id": doc, "start": start, "end": end, "other_id": other, "other_start": other_start, "other_end": other_end, "n_same": same}
+            yield pa.record_batch({name: c[kept] if name in ("doc_id", "other_id") else c[kept].astype(np.int32) for name, c in columns.items()})
 
     return chains.mapInArrow(align, PASSAGE)
 
 
-def align_chain(a: np.ndarray, b: np.ndarray, at: np.ndarray, other_at: np.ndarray) -> tuple[int, int, int, int, int]:
-    """Extent of the passage around a chain in both texts, and how many of its words are equal.
+def align_chains(chains: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Extents of the passages around chains in both texts, and how many of their words are equal.
 
     Between two matches the words are paired from the left up to where most agree, and from
-    the right from there on. Beyond the ends, words are paired as long as enough agree.
+    the right from there on. Beyond the ends, words are paired as long as enough agree. All
+    chains are aligned together, as a call for each gap of each chain takes far longer. A
+    chain that reaches beyond its words has no extent.
     """
-    same = K
-    for x, y, next_x, next_y in zip(at[:-1], other_at[:-1], at[1:], other_at[1:]):
-        x, y = x + K, y + K
-        if next_x < x or next_y < y:  # the matches overlap
-            same += int(min(next_x + K - x, next_y + K - y))
-            continue
-        n = int(min(next_x - x, next_y - y))
-        left = np.concatenate([[0], np.cumsum(a[x : x + n] == b[y : y + n])])
-        right = np.concatenate([np.cumsum((a[next_x - n : next_x] == b[next_y - n : next_y])[::-1])[::-1], [0]])
-        same += K + int((left + right).max())
-    more, equal = _extent(a[at[-1] + K :], b[other_at[-1] + K :])
-    less, before = _extent(a[: at[0]][::-1], b[: other_at[0]][::-1])
-    return int(at[0]) - less, int(at[-1]) + K + more, int(other_at[0]) - less, int(other_at[-1]) + K + more, same + equal + before
-
-
-def _extent(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """How far two texts agree from their beginning: length and equal words."""
-    n = min(len(a), len(b))
-    equal = a[:n] == b[:n]
-    score = np.concatenate([[0], np.cumsum(np.where(equal, 1, -2))])
-    fallen = np.flatnonzero(np.maximum.accumulate(score) - score >= DROP)
-    length = int(score[: fallen[0] if len(fallen) else None].argmax())
-    return length, int(equal[:length].sum())
+    size = pc.list_value_length(chains.column("at")).to_numpy()
+    last = np.cumsum(size) - 1
+    first = last - size + 1
+    a, at, low, high, shift = _placed(chains, "", size)
+    b, other_at, other_low, other_high, other_shift = _placed(chains, "other_", size)
+    whole = (at[last] + K <= high) & (other_at[last] + K <= other_high)
+    follows = np.repeat(whole, size)
+    follows[first] = False
+    follows = np.flatnonzero(follows)
+    x, y, next_x, next_y = at[follows - 1] + K, other_at[follows - 1] + K, at[follows], other_at[follows]
+    gap = np.minimum(next_x - x, next_y - y)  # below 0 if the matches overlap
+    added = np.zeros(len(at), np.int64)
+    added[first] = K
+    added[follows] = K + np.minimum(gap, 0)
+    wide = np.flatnonzero(gap > 0)
+    x, y, next_x, next_y, gap = (c[wide] for c in (x, y, next_x, next_y, gap))
+    added[follows[wide]] += _most_equal(a, b, x, y, next_x - gap, next_y - gap, gap)
+    same = np.add.reduceat(added, first) if len(first) else added
+    x, y = at[last] + K, other_at[last] + K
+    more, equal = _extents(a, b, x, y, np.where(whole, np.minimum(high - x, other_high - y), 0), 1)
+    x, y = at[first], other_at[first]
+    less, before = _extents(a, b, x - 1, y - 1, np.where(whole, np.minimum(x - low, y - other_low), 0), -1)
+    start, other_start = x - less - shift, y - less - other_shift
+    end, other_end = at[last] + K + more - shift, other_at[last] + K + more - other_shift
+    return start, np.where(whole, end, start), other_start, np.where(whole, other_end, other_start), same + equal + before
+
+
+def _placed(chains: pa.RecordBatch, side: str, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """One side's words in one array; there, the places of matches, the bounds of each chain's words, and what to take off for places in the text."""
+    held = chains.column(f"{side}words")
+    high = np.cumsum(pc.binary_length(held).to_numpy().astype(np.int64) // 2)
+    low = np.append(0, high)[:-1]
+    shift = low - chains.column(f"{side}low").to_numpy()
+    at = chains.column(f"{side}at").flatten().to_numpy() + np.repeat(shift, size)
+    return np.frombuffer(b"".join(held.to_pylist()), np.uint16), at, low, high, shift
+
+
+def _most_equal(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, right_x: np.ndarray, right_y: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Equal words of each gap, paired from its left up to the best place and from its right after it."""
+    begin = np.cumsum(size) - size
+    step = np.arange(size.sum()) - np.repeat(begin, size)
+    left, right = (a[np.repeat(i, size) + step] == b[np.repeat(j, size) + step] for i, j in ((x, y), (right_x, right_y)))
+    if not len(step):
+        return begin
+    gain = np.cumsum(left.astype(np.int64) - right)
+    before = np.append(0, gain)[begin]
+    return np.add.reduceat(right.astype(np.int64), begin) + np.maximum(np.maximum.reduceat(gain, begin) - before, 0)
+
+
+def _extents(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, size: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """How far two texts agree from places x and y on, within ``size`` words: lengths and equal words."""
+    ahead = np.arange(size.max(initial=0))
+    if not len(ahead):
+        return np.zeros_like(size), np.zeros_like(size)
+    equal = a.take(x[:, None] + step * ahead, mode="clip") == b.take(y[:, None] + step * ahead, mode="clip")
+    equal &= ahead < size[:, None]
+    score = np.cumsum(np.where(equal, np.int32(1), np.int32(-2)), axis=1, dtype=np.int32)
+    fallen = np.maximum(np.maximum.accumulate(score, axis=1), 0) - score >= DROP
+    score[np.logical_or.accumulate(fallen, axis=1)] = 0
+    best = score.max(axis=1).astype(np.int64)
+    length = np.where(best > 0, score.argmax(axis=1) + 1, 0)
+    return length, (best + 2 * length) // 3
