@@ -66,14 +66,15 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_same: float = 0.8)
     docs = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     chains = checkpointed(_chains(_matches(docs, min_words), min_words))
-    outer = checkpointed(_passages(docs, chains.where("not inner"), min_words, min_same))
+    codes = _codes(docs)
+    outer = checkpointed(_passages(codes, chains.where("not inner"), min_words, min_same))
     # Most chains lie within larger ones of other documents, and matter only where those gave no passage.
     listed = outer.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("listed"))
     slack = min_words // 4
     lies_in = lambda at: F.exists("listed", lambda p: (at >= p["start"] - slack) & (at + K <= p["end"] + slack))
     inner = chains.where("inner").join(listed, "doc_id", "left").where(
         F.col("listed").isNull() | F.exists("at", lambda at: ~lies_in(at))).drop("listed")
-    found = outer.union(_passages(docs, inner, min_words, min_same))
+    found = outer.union(_passages(codes, inner, min_words, min_same))
     # Parts of one passage can have different first holders; the holder of the longest stands for them.
     longer = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "other_id", "other_start").rowsBetween(Window.unboundedPreceding, -1)
     found = found.withColumn("reached", F.max("end").over(longer))
@@ -81,7 +82,7 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_same: float = 0.8)
     return found.where(F.col("reached").isNull() | (added * 2 >= min_words)).drop("reached")
 
 
-def _passages(docs: DataFrame, chains: DataFrame, min_words: int, min_same: float) -> DataFrame:
+def _passages(codes: DataFrame, chains: DataFrame, min_words: int, min_same: float) -> DataFrame:
     """The passages around chains, from an alignment of the words of both texts."""
     low = lambda c: F.greatest(F.floor((F.array_min(c) - MARGIN) / MARGIN) * MARGIN, F.lit(0)).cast("int")
     high = lambda c: (F.ceil((F.array_max(c) + K + MARGIN) / MARGIN) * MARGIN).cast("int")
@@ -89,8 +90,8 @@ def _passages(docs: DataFrame, chains: DataFrame, min_words: int, min_same: floa
                            low("other_at").alias("other_low"), high("other_at").alias("other_high"))
     # Chains of many documents with one passage need the same few cuts of its first holder.
     cuts = chains.select("doc_id", "low", "high").union(chains.select("other_id", "other_low", "other_high")).distinct()
-    cuts = cuts.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("cuts"))
-    held = checkpointed(_cut(docs.join(cuts, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.first("cuts").alias("cuts"))))
+    held = checkpointed(cuts.join(codes, "doc_id").select(
+        "doc_id", "low", "high", F.expr("substring(words, 2 * low + 1, 2 * (high - low))").alias("words")))
     both = (chains.join(held, ["doc_id", "low", "high"])
             .join(held.toDF("other_id", "other_low", "other_high", "other_words"), ["other_id", "other_low", "other_high"]))
     return _aligned(both, min_words, min_same)
@@ -386,20 +387,19 @@ def best_chains(at: list[int], other_at: list[int]) -> list[tuple[list[int], lis
     return out
 
 
-def _cut(docs: DataFrame) -> DataFrame:
-    """Word hashes of each text between its cut points; 16 bits tell words at one place apart."""
+def _codes(docs: DataFrame) -> DataFrame:
+    """The words of each document as 16 bits each, which tell words at one place apart and take less room than texts."""
 
-    def cut(batches):
-        for block in words.blocks(batches, "text"):
+    def encode(batches):
+        for block in words.blocks(batches, "text", 512 << 10):
             found = words.split(block.column("text"), words.ALNUM)
-            rows = []
-            for i, (doc, cuts) in enumerate(zip(block.column("doc_id").to_pylist(), block.column("cuts").to_pylist())):
-                own = (found.hash[found.first[i] : found.first[i + 1]] >> np.uint64(48)).astype(np.uint16)
-                rows += [(doc, c["low"], c["high"], own[c["low"] : c["high"]].tobytes()) for c in cuts]
-            kinds = pa.int64(), pa.int32(), pa.int32(), pa.binary()
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["doc_id", "low", "high", "words"])
+            own = (found.hash >> np.uint64(48)).astype(np.uint16)
+            texts = [own[a:b].tobytes() for a, b in itertools.pairwise(found.first)]
+            yield pa.record_batch({"doc_id": block.column("doc_id"), "words": pa.array(texts, pa.binary())})
 
-    return docs.mapInArrow(cut, "doc_id long, low int, high int, words binary")
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        docs = docs.groupBy("doc_id").agg(F.min("text").alias("text"))
+    return docs.mapInArrow(encode, "doc_id long, words binary")
 
 
 def _aligned(chains: DataFrame, min_words: int, min_same: float) -> DataFrame:
