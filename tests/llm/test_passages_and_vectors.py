@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-import time
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -140,14 +140,21 @@ def test_chains_are_aligned_together_as_one_by_one_in_far_less_time():
                      "other_low": other_low, "other_at": [other_low + i for i in places], "other_words": np.array(b, np.uint16).tobytes()})
     kinds = {"low": pa.int32(), "at": pa.list_(pa.int32()), "words": pa.binary()}
     batch = pa.RecordBatch.from_pylist(rows, pa.schema([(side + name, kind) for side in ("", "other_") for name, kind in kinds.items()]))
-    began = time.process_time()
     expected = [_one_alignment(c) for c in rows]
-    between = time.process_time()
-    found = align_chains(batch)
-    ended = time.process_time()
-    assert list(zip(*(c.tolist() for c in found))) == expected
+    assert list(zip(*(c.tolist() for c in align_chains(batch)))) == expected
     assert list(zip(*(c.tolist() for c in align_chains(batch.slice(700, 300))))) == expected[700:1000]
-    assert (ended - between) * 3 < between - began
+    # The time went into calls for each gap; now their number is the same for any number of chains.
+    assert _calls(batch) == _calls(batch.slice(700, 300))
+
+
+def _calls(chains: pa.RecordBatch) -> int:
+    events = []
+    sys.setprofile(lambda frame, event, arg: events.append(event))
+    try:
+        align_chains(chains)
+    finally:
+        sys.setprofile(None)
+    return sum(event in ("call", "c_call") for event in events)
 
 
 def _cosines(rows: list[tuple], least: float) -> dict[int, tuple[int, int, bool]]:

@@ -105,18 +105,12 @@ def _places(docs: DataFrame, min_words: int) -> DataFrame:
 
     def pick(batches):
         for block in words.blocks(batches, "text", 4 << 20):
-            found = words.split(block.column("text"), words.ALNUM)
-            runs, bounds = words.shingles(found, K)
-            row = np.repeat(np.arange(block.num_rows), np.diff(bounds))
-            at = np.arange(len(runs)) - bounds[row]
-            first, end = found.first[row], found.first[row + 1]
-            near = _around(found)[first + at]
-            window = np.where(first + at + min_words <= end, _longer_runs(runs, min_words) >> np.uint64(48), 0).astype(np.uint16)
+            # Arrays of fewer words stay in the processor's cache.
+            found = [_seeds(small, min_words) for small in words.blocks([block], "text", 256 << 10)]
+            runs, near, window, doc, at = (np.concatenate(c) for c in zip(*found))
             part = (runs >> np.uint64(64 - PART_BITS)).astype(np.uint16)
             order = np.argsort(part, kind="stable")
-            order = order[(end - first >= K)[order]]
-            doc = block.column("doc_id").to_numpy()[row[order]]
-            columns = runs[order].astype(np.uint32), near[order], window[order], doc, at[order].astype(np.int32)
+            columns = runs.astype(np.uint32)[order], near[order], window[order], doc[order], at[order]
             part = part[order].astype(np.int32)
             cuts = np.flatnonzero(np.diff(part, prepend=-1))
             yield pa.record_batch([pa.array(part[cuts]), *_packed(columns, cuts)], names=["part", "seed", "near", "window", "doc_id", "at"])
@@ -124,6 +118,19 @@ def _places(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInArrow(pick, "part int, seed binary, near binary, window binary, doc_id binary, at binary")
 
 
+def _seeds(block: pa.RecordBatch, min_words: int) -> tuple[np.ndarray, ...]:
+    """For each seed of some texts: its hash, the words around it, the passage that begins there, document and place."""
+    found = words.split(block.column("text"), words.ALNUM)
+    runs, bounds = words.shingles(found, K)
+    row = np.repeat(np.arange(block.num_rows), np.diff(bounds))
+    at = np.arange(len(runs)) - bounds[row]
+    first, end = found.first[row], found.first[row + 1]
+    window = np.where(first + at + min_words <= end, _longer_runs(runs, min_words) >> np.uint64(48), 0).astype(np.uint16)
+    columns = runs, _around(found)[first + at], window, block.column("doc_id").to_numpy()[row], at.astype(np.int32)
+    whole = end - first >= K
+    return tuple(c[whole] for c in columns)
+
+
 def _around(found: words.Words) -> np.ndarray:
     """Two bits of each of the NEAR words before the seed at each word, and of those after it; 0 beyond the text."""
     size = np.diff(found.first)
