@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import os
 
 from pyspark.sql import functions as F
@@ -59,6 +60,36 @@ def test_incremental_rpl_equals_batch_report(spark, sf001, scratch):
     assert incremental.read_daily_rpl(spark, state).exceptAll(want).count() == 0
 
 
+def test_late_conversions_keep_the_counted_loads(spark, scratch, monkeypatch):
+    def event(i, session, widget, day, name="widget_display"):
+        return [f"e{i}", session, None, None, name, "Shop", None, widget] + [None] * 4 + [dt.datetime(2025, 1, day)] * 2
+
+    def billed(order, widget, day, kind="cross-sell"):
+        at = dt.datetime(2025, 1, day)
+        return [order, "e1", "Shop", "Brand", kind, widget, decimal.Decimal("2.50"), None, 0, None, False, at, at]
+
+    def arrive(name, *given):
+        spark.createDataFrame([*given], SCHEMAS[name]).write.mode("append").parquet(f"{scratch}/{name}")
+
+    counted, count = [], funnel.daily_loads_by_widget
+    monkeypatch.setattr(funnel, "daily_loads_by_widget", lambda events: counted.append(1) or count(events))
+    sources = f"{scratch}/ad_events", f"{scratch}/ad_spend"
+    arrive("ad_events", event(1, "s1", None, 1), event(1, "s1", None, 1), event(2, "s1", None, 1), event(3, None, "LEAD_GEN", 1),
+           event(4, "s2", "LEAD_GEN", 2), event(5, "s3", "LEAD_GEN", 3, "widget_brand_click"))
+    # Later files bring a row again, a null order, and days and widget types without loads.
+    for rows in ([billed("o1", None, 1)],
+                 [billed("o1", None, 1), billed("o2", None, 1), billed(None, None, 1), billed("o3", None, 1, "upsell")],
+                 [billed("o4", "LEAD_GEN", 1), billed("o5", "LEAD_GEN", 2), billed("o6", "LEAD_GEN", 3), billed("o7", None, 9)]):
+        arrive("ad_spend", *rows)
+        incremental.run_incremental_rpl(spark, *sources, f"{scratch}/state")
+    assert len(counted) == 1
+    got = incremental.read_daily_rpl(spark, f"{scratch}/state")
+    assert sorted(map(tuple, got.select("day", "widget_type", "loads", "orders", "spend").collect())) == [
+        (dt.date(2025, 1, 1), "FEED", 1, 2, decimal.Decimal("7.50")), (dt.date(2025, 1, 2), "LEAD_GEN", 1, 1, decimal.Decimal("2.50"))]
+    want = funnel.daily_rpl_report(*map(spark.read.parquet, sources))
+    assert got.exceptAll(want.select(got.columns)).count() == 0
+
+
 def test_history_upsert_is_idempotent(spark, sf001, scratch):
     conv = read_table(spark, sf001, "conversions")
     table = os.path.join(scratch, "history")

@@ -79,10 +79,13 @@ def daily_spend_by_widget(spend: DataFrame) -> DataFrame:
 
 def daily_funnel(events: DataFrame, spend: DataFrame) -> DataFrame:
     """Loads drive the rows; days without spend get 0 orders and 0 spend."""
-    loads = daily_loads_by_widget(events)
-    facts = daily_spend_by_widget(spend)
+    return with_daily_spend(daily_loads_by_widget(events), spend)
+
+
+def with_daily_spend(loads: DataFrame, spend: DataFrame) -> DataFrame:
+    """Add each day's and widget type's cross-sell orders and spend to its loads."""
     return (
-        loads.join(facts, ["day", "widget_type"], "left")
+        loads.join(daily_spend_by_widget(spend), ["day", "widget_type"], "left")
         .withColumns({
             "orders": F.coalesce("orders", F.lit(0)).cast("bigint"),
             "spend": F.coalesce("spend", zero_money()),

@@ -4,7 +4,8 @@ Events and billed conversions arrive as two streams; conversions come up to
 about 35 days after their event. Each micro-batch first merges its rows into a
 de-duplicated fact table (events by event_id, spend by order_id), then
 recomputes the daily rows of only the days the batch touched, from the facts,
-and replaces those days in the result. Distinct counts are exact however rows
+and replaces those days in the result. Conversions change no loads, so a batch of
+them takes the loads from the result. Distinct counts are exact however rows
 are split into batches, and a replayed batch gives the same values again.
 """
 
@@ -42,17 +43,30 @@ def _merge_facts(batch: DataFrame, path: str, key: str) -> list:
         rows.unpersist()
 
 
-def _refresh_days(spark: SparkSession, state_dir: str, days: list) -> None:
+def _recount_days(spark: SparkSession, state_dir: str, days: list) -> None:
+    """Compute the rows of some days from all facts of these days."""
     events_path, spend_path = os.path.join(state_dir, "events"), os.path.join(state_dir, "spend")
-    result = os.path.join(state_dir, "daily_rpl")
-    if not days or not _exists(spark, events_path):
+    if not days:
         return
     ev = spark.read.parquet(events_path).where(F.col("fact_day").isin(days))
     if _exists(spark, spend_path):
         sp = spark.read.parquet(spend_path).where(F.col("fact_day").isin(days))
     else:
         sp = spark.createDataFrame([], SCHEMAS["ad_spend"])
-    replace_partitions(funnel.unit_economics(funnel.daily_funnel(ev, sp)).select(*RESULT_COLUMNS), result, "day")
+    _replace_days(funnel.daily_funnel(ev, sp), state_dir)
+
+
+def _rebill_days(spark: SparkSession, state_dir: str, days: list) -> None:
+    """Give the rows of some days their current orders and spend, and keep their loads."""
+    stored = read_partitions(spark, os.path.join(state_dir, "daily_rpl"), {f"day={day}" for day in days})
+    if stored is None:
+        return
+    sp = spark.read.parquet(os.path.join(state_dir, "spend")).where(F.col("fact_day").isin(days))
+    _replace_days(funnel.with_daily_spend(stored.select("day", "widget_type", "loads"), sp), state_dir)
+
+
+def _replace_days(daily: DataFrame, state_dir: str) -> None:
+    replace_partitions(funnel.unit_economics(daily).select(*RESULT_COLUMNS), os.path.join(state_dir, "daily_rpl"), "day")
 
 
 def run_incremental_rpl(spark: SparkSession, events_source: str, spend_source: str, state_dir: str,
@@ -62,10 +76,10 @@ def run_incremental_rpl(spark: SparkSession, events_source: str, spend_source: s
         return file_stream(spark, source, name, max_files_per_trigger)
 
     def on_events(df, _id):
-        _refresh_days(spark, state_dir, _merge_facts(df, os.path.join(state_dir, "events"), "event_id"))
+        _recount_days(spark, state_dir, _merge_facts(df, os.path.join(state_dir, "events"), "event_id"))
 
     def on_spend(df, _id):
-        _refresh_days(spark, state_dir, _merge_facts(df, os.path.join(state_dir, "spend"), "order_id"))
+        _rebill_days(spark, state_dir, _merge_facts(df, os.path.join(state_dir, "spend"), "order_id"))
 
     for name, source, fn in (("ad_events", events_source, on_events), ("ad_spend", spend_source, on_spend)):
         q = (stream(source, name).writeStream.foreachBatch(fn)
