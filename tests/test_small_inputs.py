@@ -86,3 +86,24 @@ def test_conversions_at_coordinates(spark):
     conversions = rows(spark, "conversions", *[{"order_id": str(i), "publisher_name": "p", "version": "v3", "shipping_zip": z} for i, z in enumerate(["01234", "01235", "9", None])])
     points = rows(spark, "zip_points", {"zip": "01234", "latitude": 1.5, "longitude": 2.5}, {"zip": "01235", "latitude": 1.5, "longitude": 2.5}, {"zip": "9", "latitude": 1.0})
     assert [tuple(r) for r in funnel.geo_counts(conversions, points).collect()] == [(1.5, 2.5, "p", 2)]
+
+
+def test_slots_count_each_display_session_and_order_once(spark):
+    def display(event, session, position, **more):
+        return {"event_id": event, "session_id": session, "event_name": "widget_brand_display", "publisher_name": "p", "brand_name": "b",
+                "vertical_display_position": position} | more
+
+    def billed(order, event, kind="cross-sell"):
+        return {"order_id": order, "event_id": event, "conversion_type": kind, "billable_amount": Decimal("1.50")}
+
+    events = rows(spark, "ad_events", display("1", "s", 0), display("1", "s", 0), display("2", "s", 0), display("3", None, 0),
+                  display("4", "s", 3), display("5", "s", 4), display("6", "t", 4), display("7", "t", -1), display("8", "t", None),
+                  display("9", "s", 0, ml_model="m"), display("10", "s", 1, widget_type="w"), display("11", "s", 0, brand_name="p"), display(None, "u", 2))
+    spend = rows(spark, "ad_spend", billed("a", "1"), billed("a", "1"), billed("b", "1"), billed(None, "2"), billed("c", "4"), billed("d", "6"),
+                 billed("e", "7"), billed("f", "9", "upsell"), billed("g", "none"), billed("h", None))
+    found = funnel.slot_performance(events, spend)
+    assert {tuple(r) for r in found.collect()} == {
+        ("p", "b", None, "1", 4, 2, 2, Decimal("4.50")), ("p", "b", None, "below fold", 3, 3, 2, Decimal("3.00")),
+        ("p", "b", "w", "2", 1, 1, 0, Decimal("0.00")), ("p", "b", None, "3", 0, 1, 0, Decimal("0.00"))}
+    # No display is copied for each value that is counted.
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()

slot_performance_report: count displays and orders without copying rows

Symptom: The report wrote several times more to shuffles than it read.
Evidence: On 0.04 GB, three distinct counts in one aggregate turned 491,455 displays into 1,692,394 shuffled rows, 100 of 191 MB written; counting per model and position took one more shuffle.
Fix: Orders are summed per event before the join, so each display stays one row and only sessions need a distinct count. Rows are grouped by session within model and position, then summed to the slot.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 416 -> 326 s, shuffle 1.64 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 495 -> 303 MB; at 6 GB of input CPU 1168 -> 805 s, shuffle 9.47 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 739 -> 472 MB; with hot keys, at 1 GB of input CPU 407 -> 294 s, shuffle 1.55 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 461 -> 303 MB.

@@ -223,19 +223,21 @@ def slot_performance(events: DataFrame, spend: DataFrame, first_session_only: bo
     displays = once(displays, "event_id").select(
         "event_id", "session_id", "publisher_name", "brand_name", "widget_type", "ml_model",
         "vertical_display_position")
-    facts = cross_sell_spend(spend).select("event_id", "order_id", "billable_amount")
-    fine = (
+    # Each order and each display occur once, so only the sessions need a distinct count.
+    facts = cross_sell_spend(spend).groupBy("event_id").agg(
+        F.count("order_id").alias("orders"), F.sum("billable_amount").alias("spend"))
+    by_session = (
         displays.join(facts, "event_id", "left")
-        .groupBy("publisher_name", "brand_name", "widget_type", "ml_model", "vertical_display_position")
-        .agg(F.countDistinct("event_id").alias("displays"), F.countDistinct("session_id").alias("sessions"),
-             F.countDistinct("order_id").alias("orders"), F.sum("billable_amount").alias("spend"))
+        .groupBy("publisher_name", "brand_name", "widget_type", "ml_model", "vertical_display_position", "session_id")
+        .agg(F.count("event_id").alias("displays"), F.sum("orders").alias("orders"), F.sum("spend").alias("spend"))
     )
     return (
-        fine.withColumn("slot", slot_label(F.col("vertical_display_position")))
+        by_session.withColumn("slot", slot_label(F.col("vertical_display_position")))
         .where(F.col("slot").isNotNull())
         .groupBy("publisher_name", "brand_name", "widget_type", "slot")
-        .agg(F.sum("displays").alias("displays"), F.sum("sessions").alias("sessions"),
-             F.sum("orders").alias("orders"), F.coalesce(F.sum("spend"), zero_money()).cast(MONEY).alias("spend"))
+        .agg(F.sum("displays").alias("displays"), F.count("session_id").alias("sessions"),
+             F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+             F.coalesce(F.sum("spend"), zero_money()).cast(MONEY).alias("spend"))
     )
 
 
