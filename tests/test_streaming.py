@@ -90,6 +90,30 @@ def test_late_conversions_keep_the_counted_loads(spark, scratch, monkeypatch):
     assert got.exceptAll(want.select(got.columns)).count() == 0
 
 
+def test_days_that_are_new_are_not_read_back(spark, scratch, monkeypatch):
+    def arrive(name, *given):
+        same = {"event_name": "widget_display", "conversion_type": "cross-sell"}
+        rows = [tuple((same | values | {"event_created_at": dt.datetime(2025, 1, day)}).get(c) for c in SCHEMAS[name].names) for day, values in given]
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+
+    read_back, count = [], funnel.daily_loads_by_widget
+    monkeypatch.setattr(funnel, "daily_loads_by_widget", lambda events: read_back.append(len(events.inputFiles())) or count(events))
+    sources = f"{scratch}/ad_events", f"{scratch}/ad_spend"
+    event = lambda i, session: {"event_id": i, "session_id": session}
+    billed = lambda i: {"order_id": i, "event_id": "1", "billable_amount": decimal.Decimal(2)}
+    arrive("ad_events", (1, event("1", "s")), (2, event("2", "s")), (2, event("3", "t")), (2, event(None, "u")))
+    arrive("ad_spend", (1, billed("a")), (2, billed("b")))
+    incremental.run_incremental_rpl(spark, *sources, f"{scratch}/state")
+    assert read_back == [0]
+    # The next files bring one day again, with a repeated row, and a new day.
+    arrive("ad_events", (2, event("3", "t")), (2, event("4", "v")), (3, event("5", "s")))
+    arrive("ad_spend", (2, billed("b")), (2, billed("c")), (3, billed("d")))
+    incremental.run_incremental_rpl(spark, *sources, f"{scratch}/state")
+    got = incremental.read_daily_rpl(spark, f"{scratch}/state").select("day", "loads", "orders", "spend")
+    assert sorted(map(tuple, got.collect())) == [
+        (dt.date(2025, 1, 1), 1, 1, 2), (dt.date(2025, 1, 2), 4, 2, 4), (dt.date(2025, 1, 3), 1, 1, 2)]
+
+
 def test_history_upsert_is_idempotent(spark, sf001, scratch):
     conv = read_table(spark, sf001, "conversions")
     table = os.path.join(scratch, "history")
